@@ -93,3 +93,12 @@ def year_bounds(year: int) -> tuple[dt.datetime, dt.datetime]:
     """UTC instants bounding a calendar year, half-open."""
     return (dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc),
             dt.datetime(year + 1, 1, 1, tzinfo=dt.timezone.utc))
+
+
+def wall_clock_as_utc(ts: Column) -> Column:
+    """A zone-less timestamp (TIMESTAMP_NTZ) read as a UTC instant.
+
+    Built from its fields, so the result does not depend on the session zone.
+    """
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                            F.minute(ts), F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))

@@ -13,9 +13,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstar.operators import archive as A
+from airstar.operators import dimensions as D
+from airstar.operators import geo as G
+from airstar.operators import quality as QA
+from airstar.operators import readings as R
+from airstar.plans import crawl as C
 from airstar.plans import queries as Q
+from airstar.plans import warehouse as W
 from airstar.plans.warehouse import Warehouse, materialized_warehouse
-from airstar.session import checkpoint_root
+from airstar.session import checkpoint_root, work_dir
+from airstar.sources import landing as L
+from airstar.sources.landing import LANDED_COLUMNS
 from airstar.sources.tables import WAREHOUSE_INPUTS, fingerprint, read_table, table_path
 
 
@@ -137,3 +146,233 @@ def ad_hoc_warehouse_sql(spark: SparkSession, data_dir: str,
                                     "GROUP BY l.country") -> DataFrame:
     """Arbitrary SQL over the five warehouse tables, registered as views."""
     return Q.ad_hoc_sql(warehouse_for(spark, data_dir), sql)
+
+
+# --- landing, parsing, cleaning and the warehouse tables ----------------------------
+
+def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One landed copy per raw file name (the newest download), stored by day."""
+    return warehouse_for(spark, data_dir).landed().select(*LANDED_COLUMNS)
+
+
+def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, sensor type, sensor id, indoor flag and copy count of each file name."""
+    return L.file_catalog(read_table(spark, data_dir, "raw_files"))
+
+
+def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header check of every landed file, with the missing required columns."""
+    return R.validate_headers(warehouse_for(spark, data_dir).landed())
+
+
+def quarantine_invalid_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files set aside as unreadable, with the reason."""
+    return warehouse_for(spark, data_dir).staged("invalid_files")
+
+
+def read_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every valid landed file as a typed reading."""
+    return R.read_sensor_csv(warehouse_for(spark, data_dir).landed())
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that are complete and plausible."""
+    readings = R.read_sensor_csv(warehouse_for(spark, data_dir).landed())
+    return R.clean_readings(readings).drop("measures")
+
+
+def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that cleaning dropped, with the reason (the quarantine table)."""
+    return warehouse_for(spark, data_dir).staged("rejected_readings")
+
+
+def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means per file, sensor, location and hour."""
+    return warehouse_for(spark, data_dir).staged("hourly").select(*R.HOURLY_COLUMNS)
+
+
+def concentration_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Particle facts before key checks."""
+    return warehouse_for(spark, data_dir).staged("concentration_facts")
+
+
+def temperature_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather facts before key checks."""
+    return warehouse_for(spark, data_dir).staged("temperature_facts")
+
+
+def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sparse hour dimension."""
+    return D.time_dimension(warehouse_for(spark, data_dir).staged("hourly"))
+
+
+def sensor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per sensor from its first raw line."""
+    return warehouse_for(spark, data_dir).staged("sensors")
+
+
+def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest place containing each location's first coordinates."""
+    coords = warehouse_for(spark, data_dir).staged("coordinates")
+    return G.reverse_geocode(coords, read_table(spark, data_dir, "place_boundaries"))
+
+
+def assign_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timezone polygon containing each location's first coordinates."""
+    coords = warehouse_for(spark, data_dir).staged("coordinates")
+    return G.assign_timezone(coords, read_table(spark, data_dir, "timezone_boundaries"))
+
+
+def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoded locations with place names and timezone."""
+    coords = warehouse_for(spark, data_dir).staged("coordinates")
+    return D.location_dimension(coords, read_table(spark, data_dir, "place_boundaries"),
+                                read_table(spark, data_dir, "timezone_boundaries"))
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts not loaded because a dimension key is missing, with what is missing."""
+    return warehouse_for(spark, data_dir).orphans().drop("batch_id")
+
+
+def warehouse_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded concentration fact table."""
+    return warehouse_for(spark, data_dir).table("concentration")
+
+
+def warehouse_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded temperature fact table."""
+    return warehouse_for(spark, data_dir).table("temperature")
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch job into a fresh folder; row count of each table."""
+    wh = W.build_warehouse(spark, read_table(spark, data_dir, "raw_files"),
+                           read_table(spark, data_dir, "place_boundaries"),
+                           read_table(spark, data_dir, "timezone_boundaries"),
+                           work_dir(spark, "build"))
+    return wh.row_counts()
+
+
+# --- quality reports ----------------------------------------------------------------
+
+def _file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    return QA.per_file_quality(wh.landed(), wh.staged("hourly"),
+                               wh.staged("rejected_readings"))
+
+
+def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late lines and new hours of files downloaded more than once."""
+    return QA.late_readings_report(read_table(spark, data_dir, "raw_files"))
+
+
+def location_coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations reported with several coordinate pairs, with the kept pair."""
+    readings = R.read_sensor_csv(warehouse_for(spark, data_dir).landed())
+    return QA.location_coordinate_conflicts(readings)
+
+
+def sensor_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors reported with several type texts, with the kept text."""
+    readings = R.read_sensor_csv(warehouse_for(spark, data_dir).landed())
+    return QA.sensor_type_conflicts(readings)
+
+
+def folder_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed, landed, valid files and kept readings per archive folder."""
+    listed = A.listed_files(read_table(spark, data_dir, "listing_pages"))
+    return QA.folder_quality_report(listed, _file_quality(spark, data_dir))
+
+
+def reading_quality_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid files, incomplete and implausible readings per sensor type."""
+    return QA.reading_quality_by_type(_file_quality(spark, data_dir))
+
+
+# --- the archive crawl --------------------------------------------------------------
+
+DEFAULT_RANGE = ("2023-12-20", "2024-03-05")
+
+
+def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link of every fetched listing page, classified."""
+    return A.listing_links(read_table(spark, data_dir, "listing_pages"))
+
+
+def discover_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day folders linked from the archive root and its year pages."""
+    return A.discover_folders(read_table(spark, data_dir, "listing_pages"))
+
+
+def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed, inclusive bounds of each requested date range."""
+    return A.validate_run_requests(read_table(spark, data_dir, "run_requests"))
+
+
+def folders_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discovered folders inside each valid run request."""
+    return A.folders_in_range(
+        A.discover_folders(read_table(spark, data_dir, "listing_pages")),
+        A.validate_run_requests(read_table(spark, data_dir, "run_requests")))
+
+
+def register_new_folders(spark: SparkSession, data_dir: str, start: str = DEFAULT_RANGE[0],
+                         end: str = DEFAULT_RANGE[1]) -> DataFrame:
+    """The ledger with the range's new folders added as unprocessed (written)."""
+    lo, hi = C.validated_range(start, end)
+    return C.register_folders(spark, read_table(spark, data_dir, "listing_pages"),
+                              read_table(spark, data_dir, "folder_ledger"), lo, hi,
+                              work_dir(spark, "ledger"))
+
+
+def pending_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger folders still waiting for download, whatever their date."""
+    return A.pending_folders(register_new_folders(spark, data_dir))
+
+
+def build_download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File URLs to download per pending folder (written per folder)."""
+    pending = pending_folders(spark, data_dir)
+    manifest = A.build_download_manifest(pending, read_table(spark, data_dir, "listing_pages"))
+    return C.write_manifest(manifest, work_dir(spark, "manifest")).select(
+        "folder", "url", "file_name", "gz")
+
+
+def download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, final status and success of each URL within each run."""
+    return A.download_outcomes(read_table(spark, data_dir, "fetch_log"))
+
+
+def folder_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every attempted file of each folder has settled."""
+    return A.folder_completion(read_table(spark, data_dir, "fetch_log"))
+
+
+def mark_processed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered ledger with complete folders marked processed (written)."""
+    ledger = register_new_folders(spark, data_dir)
+    marked = A.mark_processed(ledger, A.folder_completion(read_table(spark, data_dir,
+                                                                     "fetch_log")))
+    run = work_dir(spark, "ledger")
+    out = C.write_ledger(spark, marked, f"{run}/ledger")
+    manifest = A.build_download_manifest(A.pending_folders(ledger),
+                                         read_table(spark, data_dir, "listing_pages"))
+    C.write_manifest(manifest, f"{run}/manifest")
+    C.discard_manifests(spark, f"{run}/manifest", out)
+    return out
+
+
+def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs whose download never settled, with their last failure."""
+    return A.retry_queue(read_table(spark, data_dir, "fetch_log"))
+
+
+def run_for_date_range(spark: SparkSession, data_dir: str, start: str = "2024-01-17",
+                       end: str = "2024-03-05") -> DataFrame:
+    """The daily job for a date range: register, list, take downloads, load, mark."""
+    def t(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
+    return C.run_for_date_range(spark, t("listing_pages"), t("folder_ledger"), t("fetch_log"),
+                                t("raw_files"), t("place_boundaries"),
+                                t("timezone_boundaries"), start, end, work_dir(spark, "run"))

@@ -2,12 +2,12 @@
 
 Layout of a warehouse folder::
 
-    landed/                 one copy per raw file, partitioned by day
-    staging/hourly/         hourly means of cleaned readings (lineage cut)
-    staging/<fact>_facts/   candidate facts before key checks
-    quarantine/invalid_files, quarantine/rejected_readings
-    orphans/                facts whose sensor, location or hour is missing
-    tables/<table>/         sensor, time, location, concentration, temperature
+    landed/batch_id=<b>/     one copy per raw file of the batch, partitioned by day
+    staging/batch_id=<b>/    per batch: invalid_files and rejected_readings (the
+                             quarantine), hourly means, first sensor and
+                             coordinate lines, candidate facts before key checks
+    orphans/batch_id=<b>/    facts whose sensor, location or hour is missing
+    tables/<table>/          sensor, time, location, concentration, temperature
 
 Dimensions are written before facts, and every load is insert-if-absent, so
 re-running the job (or replaying files) over a loaded folder adds nothing.
@@ -28,7 +28,7 @@ from airstar.operators.facts import (concentration_facts, loadable_facts, orphan
                                      temperature_facts)
 from airstar.operators.readings import (classify_readings, hourly_means, invalid_files,
                                         read_sensor_csv)
-from airstar.plans.loading import insert_if_absent, read_stored
+from airstar.plans.loading import insert_if_absent
 from airstar.schemas import (CONCENTRATION, FACTS, LOAD_ORDER, TEMPERATURE,
                              WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS)
 from airstar.sources.landing import land_raw_files, write_landed
@@ -77,11 +77,17 @@ class Warehouse:
         for name in LOAD_ORDER:
             self.table(name).createOrReplaceTempView(prefix + name)
 
-    def staged(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/staging/{name}")
+    def stage_dir(self, batch_id: int = 0) -> str:
+        return f"{self.root}/staging/batch_id={batch_id}"
 
-    def quarantined(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine/{name}")
+    def landed_dir(self, batch_id: int = 0) -> str:
+        return f"{self.root}/landed/batch_id={batch_id}"
+
+    def staged(self, name: str, batch_id: int | None = 0) -> DataFrame:
+        """A staged intermediate of one batch, or of all batches with ``batch_id=None``."""
+        if batch_id is None:
+            return self.spark.read.parquet(f"{self.root}/staging/*/{name}")
+        return self.spark.read.parquet(f"{self.stage_dir(batch_id)}/{name}")
 
     def orphans(self) -> DataFrame:
         p = f"{self.root}/orphans"
@@ -89,8 +95,8 @@ class Warehouse:
             return self.spark.createDataFrame([], ORPHAN_SCHEMA)
         return self.spark.read.parquet(p)
 
-    def landed(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/landed")
+    def landed(self, batch_id: int = 0) -> DataFrame:
+        return self.spark.read.parquet(self.landed_dir(batch_id))
 
     def row_counts(self) -> DataFrame:
         """(table_name, n_rows) for the five tables, computed by Spark."""
@@ -102,7 +108,7 @@ class Warehouse:
         return out
 
 
-def stage_readings(spark: SparkSession, landed: DataFrame, root: str) -> None:
+def stage_readings(landed: DataFrame, stage: str) -> None:
     """Parse once; write rejected lines, hourly means and first-line dimension inputs.
 
     The classified readings feed four outputs, so they are persisted for the
@@ -112,12 +118,11 @@ def stage_readings(spark: SparkSession, landed: DataFrame, root: str) -> None:
     try:
         (readings.where(F.col("reason").isNotNull())
          .select("file_name", "line_no", "reason")
-         .write.mode("overwrite").parquet(f"{root}/quarantine/rejected_readings"))
+         .write.mode("overwrite").parquet(f"{stage}/rejected_readings"))
         clean = readings.where(F.col("reason").isNull())
-        hourly_means(clean).write.mode("overwrite").parquet(f"{root}/staging/hourly")
-        sensor_dimension(readings).write.mode("overwrite").parquet(f"{root}/staging/sensors")
-        (location_coordinates(readings).write.mode("overwrite")
-         .parquet(f"{root}/staging/coordinates"))
+        hourly_means(clean).write.mode("overwrite").parquet(f"{stage}/hourly")
+        sensor_dimension(readings).write.mode("overwrite").parquet(f"{stage}/sensors")
+        location_coordinates(readings).write.mode("overwrite").parquet(f"{stage}/coordinates")
     finally:
         readings.unpersist()
 
@@ -140,22 +145,35 @@ def load_batch(wh: Warehouse, sensors: DataFrame, hours: DataFrame, locations: D
                          schema=schema)
 
 
+def ingest_landed(wh: Warehouse, landed: DataFrame, places: DataFrame, zones: DataFrame,
+                  batch_id: int = 0) -> None:
+    """Validate, parse, clean, average and load one batch of landed files.
+
+    Every intermediate is written below ``staging/<batch_id>`` and read back,
+    which cuts the lineage: a lost executor recomputes at most one step.
+    """
+    stage = wh.stage_dir(batch_id)
+    invalid_files(landed).write.mode("overwrite").parquet(f"{stage}/invalid_files")
+    stage_readings(landed, stage)
+    hourly = wh.staged("hourly", batch_id)
+    concentration_facts(hourly).write.mode("overwrite").parquet(f"{stage}/concentration_facts")
+    temperature_facts(hourly).write.mode("overwrite").parquet(f"{stage}/temperature_facts")
+    locations = location_dimension(wh.staged("coordinates", batch_id), places, zones)
+    load_batch(wh, wh.staged("sensors", batch_id), time_dimension(hourly), locations,
+               wh.staged("concentration_facts", batch_id),
+               wh.staged("temperature_facts", batch_id), batch_id)
+
+
 def build_warehouse(spark: SparkSession, raw: DataFrame, places: DataFrame,
-                    zones: DataFrame, root: str) -> Warehouse:
-    """Land, validate, parse, clean, average, and load the five tables under ``root``."""
-    write_landed(land_raw_files(raw), f"{root}/landed")
+                    zones: DataFrame, root: str, batch_id: int = 0) -> Warehouse:
+    """Land, validate, parse, clean, average, and load the five tables under ``root``.
+
+    Running it again over the same input adds no row to any table.
+    """
     wh = Warehouse(spark, root)
-    landed = wh.landed()
-    invalid_files(landed).write.mode("overwrite").parquet(f"{root}/quarantine/invalid_files")
-    stage_readings(spark, landed, root)
-    hourly = wh.staged("hourly")
-    concentration_facts(hourly).write.mode("overwrite").parquet(
-        f"{root}/staging/concentration_facts")
-    temperature_facts(hourly).write.mode("overwrite").parquet(
-        f"{root}/staging/temperature_facts")
-    locations = location_dimension(wh.staged("coordinates"), places, zones)
-    load_batch(wh, wh.staged("sensors"), time_dimension(hourly), locations,
-               wh.staged("concentration_facts"), wh.staged("temperature_facts"))
+    landed_path = wh.landed_dir(batch_id)
+    write_landed(land_raw_files(raw), landed_path)
+    ingest_landed(wh, spark.read.parquet(landed_path), places, zones, batch_id)
     return wh
 
 
@@ -173,5 +191,5 @@ def materialized_warehouse(spark: SparkSession, raw: DataFrame, places: DataFram
     return Warehouse(spark, root)
 
 
-__all__ = ["Warehouse", "build_warehouse", "materialized_warehouse", "load_batch",
-           "stage_readings", "read_stored"]
+__all__ = ["Warehouse", "build_warehouse", "ingest_landed", "materialized_warehouse",
+           "load_batch", "stage_readings"]
