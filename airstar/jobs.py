@@ -12,6 +12,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airstar import schemas as SCHEMAS
 
 from airstar.operators import archive as A
 from airstar.operators import dimensions as D
@@ -19,11 +22,14 @@ from airstar.operators import geo as G
 from airstar.operators import quality as QA
 from airstar.operators import readings as R
 from airstar.plans import crawl as C
+from airstar.plans import incremental as INC
 from airstar.plans import queries as Q
 from airstar.plans import warehouse as W
 from airstar.plans.warehouse import Warehouse, materialized_warehouse
 from airstar.session import checkpoint_root, work_dir
+from airstar.sources import jdbc as JDBC
 from airstar.sources import landing as L
+from airstar.sources import staged as S
 from airstar.sources.landing import LANDED_COLUMNS
 from airstar.sources.tables import WAREHOUSE_INPUTS, fingerprint, read_table, table_path
 
@@ -376,3 +382,71 @@ def run_for_date_range(spark: SparkSession, data_dir: str, start: str = "2024-01
     return C.run_for_date_range(spark, t("listing_pages"), t("folder_ledger"), t("fetch_log"),
                                 t("raw_files"), t("place_boundaries"),
                                 t("timezone_boundaries"), start, end, work_dir(spark, "run"))
+
+
+# --- incremental loads, replay, exports ---------------------------------------------
+
+TARGET_LAST_RUN = 40
+
+
+def _two_batch_warehouse(spark: SparkSession, data_dir: str,
+                         last_run: int = TARGET_LAST_RUN) -> Warehouse:
+    """A warehouse loaded from runs up to ``last_run``, then merged with the later runs."""
+    def t(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
+    return INC.load_in_batches(spark, INC.split_by_run(t("raw_files"), last_run),
+                               t("place_boundaries"), t("timezone_boundaries"),
+                               work_dir(spark, "increment"))
+
+
+def merge_sensor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors of a later batch appended to a stored sensor table; stored rows win."""
+    return _two_batch_warehouse(spark, data_dir).table("sensor")
+
+
+def insert_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Particle facts of a later batch appended only for keys not yet stored."""
+    return _two_batch_warehouse(spark, data_dir).table("concentration")
+
+
+def replay_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload every retained raw file into a loaded warehouse; rows added per table."""
+    def t(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
+    wh = W.build_warehouse(spark, t("raw_files"), t("place_boundaries"),
+                           t("timezone_boundaries"), work_dir(spark, "replay"))
+    return INC.replay(wh, t("raw_files"), t("place_boundaries"), t("timezone_boundaries"))
+
+
+def export_facts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact table exported as CSV under a name derived from its rows."""
+    wh = warehouse_for(spark, data_dir)
+    folder = work_dir(spark, "export")
+    parts = []
+    for fact in ("concentration", "temperature"):
+        name, path = S.export_named_batch(wh.table(fact), f"{folder}/{fact}")
+        back = S.read_csv(spark, path, SCHEMAS.WAREHOUSE_SCHEMAS[fact])
+        parts.append(back.agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit(fact).alias("fact_table"), F.lit(name).alias("batch_name"),
+                             "n_rows"))
+    return parts[0].unionByName(parts[1])
+
+
+def staged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the five tables as CSV, read all back typed; returns the location table."""
+    wh = warehouse_for(spark, data_dir)
+    folder = work_dir(spark, "staged")
+    for name in SCHEMAS.LOAD_ORDER:
+        S.write_csv(wh.table(name), f"{folder}/{name}")
+    back = {name: S.read_csv(spark, f"{folder}/{name}", SCHEMAS.WAREHOUSE_SCHEMAS[name])
+            for name in SCHEMAS.LOAD_ORDER}
+    return back["location"]
+
+
+def publish_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema twice into an embedded database; rows per table."""
+    wh = warehouse_for(spark, data_dir)
+    url = JDBC.derby_url(work_dir(spark, "jdbc") + "/db")
+    for _ in range(2):
+        JDBC.publish_star_schema(spark, wh.tables(), url)
+    return JDBC.database_counts(spark, url)

@@ -52,3 +52,14 @@ def write_marker(spark: SparkSession, p: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(p)
     path.getFileSystem(conf).create(path, True).close()
+
+
+def list_names(spark: SparkSession, p: str) -> list[str]:
+    """Names of the entries of a folder (metadata only); empty when it is absent."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(p)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(path)]
