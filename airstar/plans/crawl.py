@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airstar.operators.archive import (build_download_manifest, discover_folders,
                                        folder_completion, mark_processed, pending_folders,
@@ -52,10 +53,20 @@ def register_folders(spark: SparkSession, pages: DataFrame, ledger: DataFrame,
     return write_ledger(spark, updated, path)
 
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("gz", T.BooleanType()), T.StructField("folder", T.StringType()),
+])
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+
+
 def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
     """Store the download manifest, one folder per archive folder."""
     manifest.write.mode("overwrite").partitionBy("folder").parquet(path)
-    return manifest.sparkSession.read.parquet(path)
+    return read_manifest(manifest.sparkSession, path)
 
 
 def discard_manifests(spark: SparkSession, manifest_path: str, ledger: DataFrame) -> None:
@@ -63,10 +74,11 @@ def discard_manifests(spark: SparkSession, manifest_path: str, ledger: DataFrame
     if not path_exists(spark, manifest_path):
         return
     done = ledger.where(F.col("processed")).select("folder")
-    kept = spark.read.parquet(manifest_path).join(done, "folder", "left_anti")
+    kept = read_manifest(spark, manifest_path).join(done, "folder", "left_anti")
     tmp = manifest_path.rstrip("/") + "_kept"
     kept.write.mode("overwrite").partitionBy("folder").parquet(tmp)
-    spark.read.parquet(tmp).write.mode("overwrite").partitionBy("folder").parquet(manifest_path)
+    (read_manifest(spark, tmp).write.mode("overwrite").partitionBy("folder")
+     .parquet(manifest_path))
 
 
 def run_for_date_range(spark: SparkSession, pages: DataFrame, ledger: DataFrame,
