@@ -102,7 +102,7 @@ def run_for_date_range(spark: SparkSession, pages: DataFrame, ledger: DataFrame,
 
     listed = build_download_manifest(pending, pages)
     n_listed = listed.groupBy("folder").agg(F.count(F.lit(1)).alias("n_listed"))
-    landed_names = (downloads.select("url", "file_name")
+    landed_names = (raw.select("url", "file_name")
                     .join(listed.select("url", "folder"), "url")
                     .select("folder", "file_name").distinct())
     valid = validate_headers(wh.landed()).select("file_name", "valid")
