@@ -158,7 +158,12 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, places: DataFrame, zones: Da
     hourly = wh.staged("hourly", batch_id)
     concentration_facts(hourly).write.mode("overwrite").parquet(f"{stage}/concentration_facts")
     temperature_facts(hourly).write.mode("overwrite").parquet(f"{stage}/temperature_facts")
-    locations = location_dimension(wh.staged("coordinates", batch_id), places, zones)
+    coords = wh.staged("coordinates", batch_id)
+    if wh.exists("location"):
+        # Stored locations always win, so only new ones need the spatial join.
+        coords = coords.join(wh.table("location").select("location_id"), "location_id",
+                             "left_anti")
+    locations = location_dimension(coords, places, zones)
     load_batch(wh, wh.staged("sensors", batch_id), time_dimension(hourly), locations,
                wh.staged("concentration_facts", batch_id),
                wh.staged("temperature_facts", batch_id), batch_id)
