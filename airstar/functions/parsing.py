@@ -29,26 +29,33 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def _date_or_null(text: Column) -> Column:
+    """A ``yyyy-MM-dd`` text (already pattern-checked) as a DATE, NULL if not a real day."""
+    return text.try_cast("date")
+
+
 def parse_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd[T ]HH:mm:ss[Z|±HH:MM]`` to a UTC instant.
 
     The offset, when present, is applied; text without one is read as UTC
-    whatever the session zone is.  Impossible values (hour 24, Feb 30) are NULL.
+    whatever the session zone is.  Impossible values (hour 24, Feb 30) are
+    NULL.  The instant is computed arithmetically (days since the epoch,
+    seconds of the day, offset), so no time zone is resolved per row.
     """
+    day = _date_or_null(F.substring(text, 1, 10))
+    h = F.substring(text, 12, 2).cast("int")
+    mi = F.substring(text, 15, 2).cast("int")
+    sec = F.substring(text, 18, 2).cast("int")
     zone = F.substring(text, 20, 6)
-    tz = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
-    parts = [F.substring(text, pos, width).cast("int")
-             for pos, width in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
-    seconds = F.substring(text, 18, 2).cast("decimal(8,6)")
-    return F.when(text.rlike(TIMESTAMP_PATTERN),
-                  F.try_make_timestamp(*parts, seconds, tz))
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
+        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")))
+    seconds = (F.unix_date(day).cast("long") * 86400 + h * 3600 + mi * 60 + sec
+               - offset_min * 60)
+    ok = text.rlike(TIMESTAMP_PATTERN) & (h <= 23) & (mi <= 59) & (sec <= 59)
+    return F.when(ok & day.isNotNull(), F.timestamp_seconds(seconds))
 
 
 def strict_date(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd`` naming a real calendar day as a DATE, else NULL."""
-    midnight = F.try_make_timestamp(
-        F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"),
-        F.substring(text, 9, 2).cast("int"), F.lit(0), F.lit(0),
-        F.lit(0).cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(text.rlike(DATE_PATTERN),
-                  F.date_from_unix_date(F.floor(F.unix_seconds(midnight) / 86400).cast("int")))
+    return F.when(text.rlike(DATE_PATTERN), _date_or_null(text))

@@ -176,15 +176,19 @@ def quarantine_invalid_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_for(spark, data_dir).staged("invalid_files")
 
 
+def _staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed readings of the warehouse build, with their rejection reason."""
+    return warehouse_for(spark, data_dir).staged("readings")
+
+
 def read_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every valid landed file as a typed reading."""
-    return R.read_sensor_csv(warehouse_for(spark, data_dir).landed())
+    return _staged_readings(spark, data_dir).select(*R.READING_COLUMNS)
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that are complete and plausible."""
-    readings = R.read_sensor_csv(warehouse_for(spark, data_dir).landed())
-    return R.clean_readings(readings).drop("measures")
+    return R.clean_readings(_staged_readings(spark, data_dir)).drop("measures")
 
 
 def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,14 +279,12 @@ def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations reported with several coordinate pairs, with the kept pair."""
-    readings = R.read_sensor_csv(warehouse_for(spark, data_dir).landed())
-    return QA.location_coordinate_conflicts(readings)
+    return QA.location_coordinate_conflicts(_staged_readings(spark, data_dir))
 
 
 def sensor_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors reported with several type texts, with the kept text."""
-    readings = R.read_sensor_csv(warehouse_for(spark, data_dir).landed())
-    return QA.sensor_type_conflicts(readings)
+    return QA.sensor_type_conflicts(_staged_readings(spark, data_dir))
 
 
 def folder_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,23 +33,33 @@ READING_COLUMNS = ["file_name", "line_no", "sensor_id", "sensor_type", "location
 MEASURE_OUTPUTS = [MEASURE_COLUMNS[m] for m in MEASURES]
 
 
+# The header is the first line that is not empty once one trailing CR is
+# removed; this anchored pattern finds it without splitting the whole text.
+HEADER_PATTERN = r"^(?:\r?\n)*([^\n]*?)\r?(?:\n|\z)"
+
+
 def _lines(content: Column) -> Column:
     """Non-empty lines of a file, each without one trailing CR."""
     return F.array_remove(F.split(F.coalesce(content, F.lit("")), LINE_BREAK), "")
 
 
+def _header_names(content: Column) -> Column:
+    header = F.regexp_extract(F.coalesce(content, F.lit("")), HEADER_PATTERN, 1)
+    return F.when(header == "", F.array().cast("array<string>")).otherwise(F.split(header, ";"))
+
+
+def _missing(names: Column) -> Column:
+    return F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), names)
+
+
 def file_headers(landed: DataFrame) -> DataFrame:
-    """Per landed file: its non-empty lines, header names, validity and missing columns."""
+    """Per landed file: header names, missing required columns, validity, data lines."""
     lines = _lines(F.col("content"))
-    with_lines = landed.withColumn("_lines", lines)
-    names = F.coalesce(F.split(F.get(F.col("_lines"), 0), ";"), F.array().cast("array<string>"))
-    required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    missing = F.array_except(required, names)
-    return (with_lines
-            .withColumn("_names", names)
-            .withColumn("missing", missing)
+    return (landed.withColumn("_names", _header_names(F.col("content")))
+            .withColumn("missing", _missing(F.col("_names")))
             .withColumn("valid", F.size("missing") == 0)
-            .withColumn("n_data_lines", F.greatest(F.size("_lines") - 1, F.lit(0)).cast("long")))
+            .withColumn("_n_lines", F.size(lines))
+            .withColumn("n_data_lines", F.greatest(F.col("_n_lines") - 1, F.lit(0)).cast("long")))
 
 
 def validate_headers(landed: DataFrame) -> DataFrame:
@@ -59,50 +69,65 @@ def validate_headers(landed: DataFrame) -> DataFrame:
 
 def invalid_files(landed: DataFrame) -> DataFrame:
     """Files that cannot be read, with the reason: 'empty' or 'missing columns'."""
-    return (file_headers(landed).where(~F.col("valid"))
+    names = _header_names(F.col("content"))
+    checked = landed.select("file_name", "run_id", names.alias("_names"))
+    return (checked.withColumn("missing", _missing(F.col("_names")))
+            .where(F.size("missing") > 0)
             .select("file_name", "run_id",
-                    F.when(F.size("_lines") == 0, F.lit("empty"))
+                    F.when(F.size("_names") == 0, F.lit("empty"))
                     .otherwise(F.lit("missing columns")).alias("reason"),
                     "missing"))
 
 
-def read_sensor_csv(landed: DataFrame) -> DataFrame:
+def read_sensor_csv(landed: DataFrame, with_reason: bool = False) -> DataFrame:
     """One typed reading per data line of every valid file, bound by header name.
 
     ``line_no`` counts the file's non-empty data lines from 1.  ``measures``
     lists which of P1, P2, temperature, humidity, pressure the header has;
-    measures the header lacks are NULL.
+    measures the header lacks are NULL.  With ``with_reason`` a ``reason``
+    column (NULL for a kept reading) is computed in the same projection.
+
+    Validity is decided from the header alone, the text is split into lines
+    once per file, and ``posexplode_outer`` is used so no size filter is
+    inferred that would split it again.
     """
-    files = file_headers(landed).where(F.col("valid"))
+    checked = landed.select("file_name", "content",
+                            _header_names(F.col("content")).alias("_names"))
+    files = checked.where(F.size(_missing(F.col("_names"))) == 0)
     names = F.col("_names")
     wanted = ["sensor_id", "sensor_type", "location", "lat", "lon", "timestamp"] + MEASURES
     present = F.array(*[F.lit(m) for m in MEASURES])
+    lines = _lines(F.col("content"))
     files = files.select(
         "file_name",
         F.filter(present, lambda m: F.array_contains(names, m)).alias("measures"),
-        F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_data"),
+        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("_data"),
         *[(F.array_position(names, c).cast("int") - 1).alias(f"_i_{c}") for c in wanted],
     )
-    lines = files.select(
-        "file_name", "measures", *[f"_i_{c}" for c in wanted],
-        F.posexplode("_data").alias("_pos", "_line"))
+    exploded = (files.select("file_name", "measures", *[f"_i_{c}" for c in wanted],
+                             F.posexplode_outer("_data").alias("_pos", "_line"))
+                .where(F.col("_line").isNotNull()))
     vals = F.split(F.col("_line"), ";")
 
     def field(c: str) -> Column:
         return F.get(vals, F.col(f"_i_{c}"))
 
-    return lines.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        parse_int(field("sensor_id")).alias("sensor_id"),
-        field("sensor_type").alias("sensor_type"),
-        parse_int(field("location")).alias("location_id"),
-        parse_double(field("lat")).alias("lat"),
-        parse_double(field("lon")).alias("lon"),
-        parse_timestamp(field("timestamp")).alias("timestamp"),
-        "measures",
-        *[parse_double(field(m)).alias(MEASURE_COLUMNS[m]) for m in MEASURES],
-    )
+    parsed = {
+        "file_name": F.col("file_name"),
+        "line_no": (F.col("_pos") + 1).cast("int"),
+        "sensor_id": parse_int(field("sensor_id")),
+        "sensor_type": field("sensor_type"),
+        "location_id": parse_int(field("location")),
+        "lat": parse_double(field("lat")),
+        "lon": parse_double(field("lon")),
+        "timestamp": parse_timestamp(field("timestamp")),
+        "measures": F.col("measures"),
+        **{MEASURE_COLUMNS[m]: parse_double(field(m)) for m in MEASURES},
+    }
+    out = exploded.select(*[c.alias(n) for n, c in parsed.items()])
+    if with_reason:
+        out = out.withColumn("reason", rejection_reason(out))
+    return out
 
 
 def rejection_reason(readings: DataFrame) -> Column:
@@ -127,6 +152,8 @@ def rejection_reason(readings: DataFrame) -> Column:
 
 def classify_readings(readings: DataFrame) -> DataFrame:
     """Readings with a ``reason`` column (NULL when the reading is kept)."""
+    if "reason" in readings.columns:
+        return readings
     return readings.withColumn("reason", rejection_reason(readings))
 
 

@@ -4,8 +4,9 @@ Layout of a warehouse folder::
 
     landed/batch_id=<b>/     one copy per raw file of the batch, partitioned by day
     staging/batch_id=<b>/    per batch: invalid_files and rejected_readings (the
-                             quarantine), hourly means, first sensor and
-                             coordinate lines, candidate facts before key checks
+                             quarantine), parsed readings with their reason,
+                             hourly means, first sensor and coordinate lines,
+                             candidate facts before key checks
     orphans/batch_id=<b>/    facts whose sensor, location or hour is missing
     tables/<table>/          sensor, time, location, concentration, temperature
 
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +26,7 @@ from airstar.operators.dimensions import (location_coordinates, location_dimensi
                                           sensor_dimension, time_dimension)
 from airstar.operators.facts import (concentration_facts, loadable_facts, orphan_facts,
                                      temperature_facts)
-from airstar.operators.readings import (classify_readings, hourly_means, invalid_files,
-                                        read_sensor_csv)
+from airstar.operators.readings import hourly_means, invalid_files, read_sensor_csv
 from airstar.plans.loading import insert_if_absent
 from airstar.schemas import (CONCENTRATION, FACTS, LOAD_ORDER, TEMPERATURE,
                              WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS)
@@ -108,23 +107,24 @@ class Warehouse:
         return out
 
 
-def stage_readings(landed: DataFrame, stage: str) -> None:
-    """Parse once; write rejected lines, hourly means and first-line dimension inputs.
+def stage_readings(spark: SparkSession, landed: DataFrame, stage: str) -> None:
+    """Parse once into a staged readings table; derive the four per-line outputs from it.
 
-    The classified readings feed four outputs, so they are persisted for the
-    duration of these writes; each output is then read back from storage.
+    Parsing and classification run in one projection and are written as
+    Parquet, so every later filter on ``reason`` is pushed into the Parquet
+    scan instead of re-running the parsers, and a lost executor never forces
+    a re-parse of more than its own files.
     """
-    readings = classify_readings(read_sensor_csv(landed)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (readings.where(F.col("reason").isNotNull())
-         .select("file_name", "line_no", "reason")
-         .write.mode("overwrite").parquet(f"{stage}/rejected_readings"))
-        clean = readings.where(F.col("reason").isNull())
-        hourly_means(clean).write.mode("overwrite").parquet(f"{stage}/hourly")
-        sensor_dimension(readings).write.mode("overwrite").parquet(f"{stage}/sensors")
-        location_coordinates(readings).write.mode("overwrite").parquet(f"{stage}/coordinates")
-    finally:
-        readings.unpersist()
+    read_sensor_csv(landed, with_reason=True).write.mode("overwrite").parquet(
+        f"{stage}/readings")
+    readings = spark.read.parquet(f"{stage}/readings")
+    (readings.where(F.col("reason").isNotNull())
+     .select("file_name", "line_no", "reason")
+     .write.mode("overwrite").parquet(f"{stage}/rejected_readings"))
+    clean = readings.where(F.col("reason").isNull())
+    hourly_means(clean).write.mode("overwrite").parquet(f"{stage}/hourly")
+    sensor_dimension(readings).write.mode("overwrite").parquet(f"{stage}/sensors")
+    location_coordinates(readings).write.mode("overwrite").parquet(f"{stage}/coordinates")
 
 
 def load_batch(wh: Warehouse, sensors: DataFrame, hours: DataFrame, locations: DataFrame,
@@ -154,7 +154,7 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, places: DataFrame, zones: Da
     """
     stage = wh.stage_dir(batch_id)
     invalid_files(landed).write.mode("overwrite").parquet(f"{stage}/invalid_files")
-    stage_readings(landed, stage)
+    stage_readings(wh.spark, landed, stage)
     hourly = wh.staged("hourly", batch_id)
     concentration_facts(hourly).write.mode("overwrite").parquet(f"{stage}/concentration_facts")
     temperature_facts(hourly).write.mode("overwrite").parquet(f"{stage}/temperature_facts")
