@@ -119,12 +119,14 @@ def city_measurements(wh: Warehouse, country: str = "Veloria", city: str = "Aldm
 
 def combined_measurements(wh: Warehouse, location_id: int = 9001,
                           start: dt.datetime = DEFAULT_START,
-                          end: dt.datetime = DEFAULT_END) -> DataFrame:
+                          end: dt.datetime = DEFAULT_END,
+                          coalesce_timestamp: bool = False) -> DataFrame:
     """Particle and weather facts of one location paired by hour (full outer join).
 
     Each side is filtered before the join; the pairing ignores sensor_id, so
     an hour with a particle and b weather sensors gives a*b rows.  The
-    timestamp is the particle side's, NULL on weather-only rows.
+    timestamp is the particle side's, NULL on weather-only rows, unless
+    ``coalesce_timestamp`` takes the weather side's hour there.
     """
     t = _time_in_range(wh, start, end).select("time_id", "timestamp")
     a = (facts_in_range(wh, "concentration", start, end)
@@ -137,8 +139,9 @@ def combined_measurements(wh: Warehouse, location_id: int = 9001,
                  "temperature", "humidity", "pressure"))
     joined = a.join(b, (F.col("a_ts") == F.col("b_ts")) & (F.col("a_loc") == F.col("b_loc")),
                     "full_outer")
+    ts = F.coalesce("a_ts", "b_ts") if coalesce_timestamp else F.col("a_ts")
     return joined.select("p_1", "p_2", "temperature", "humidity", "pressure",
-                         F.col("a_ts").alias("timestamp"))
+                         ts.alias("timestamp"))
 
 
 def available_hours(wh: Warehouse) -> DataFrame:

@@ -198,3 +198,23 @@ def materialized_warehouse(spark: SparkSession, raw: DataFrame, places: DataFram
 
 __all__ = ["Warehouse", "build_warehouse", "ingest_landed", "materialized_warehouse",
            "load_batch", "stage_readings"]
+
+
+def create_star_schema(spark: SparkSession, root: str, drop: bool = False) -> Warehouse:
+    """Create the five tables empty with their fixed schemas (facts partitioned by day).
+
+    Existing tables are kept unless ``drop`` is set, in which case they are
+    replaced by empty ones.  Returns the warehouse with its views registered.
+    """
+    wh = Warehouse(spark, root)
+    for name in LOAD_ORDER:
+        if wh.exists(name) and not drop:
+            continue
+        empty = spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+        writer = empty.write.mode("overwrite")
+        if name in FACTS:
+            empty = empty.withColumn("day_id", F.lit(None).cast("int"))
+            writer = empty.write.mode("overwrite").partitionBy("day_id")
+        writer.parquet(wh.path(name))
+    wh.register_views()
+    return wh

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airstar.sources.tables import path_exists
+
 NULL_TOKEN = "\\N"
 CSV_OPTIONS = {"header": "true", "nullValue": NULL_TOKEN, "encoding": "UTF-8",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -23,9 +25,75 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a staged CSV folder with its fixed schema, failing on malformed rows."""
+    """Read a staged CSV folder with its fixed schema, failing on malformed rows.
+
+    Columns are bound by header name, not position: staged batches may list
+    their columns in any order, and Spark checks every file's header against
+    the schema names.
+    """
     return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+            .option("enforceSchema", "false").schema(schema).csv(path))
+
+
+def _file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """First line of every CSV part file below ``path``, grouped: header -> files.
+
+    Only the first line of each file is read, through the Hadoop file system,
+    so the cost is per file, not per row.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    groups: dict[str, list[str]] = {}
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if name.startswith((".", "_")) or status.getLen() == 0:
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = jvm.java.io.BufferedReader(
+                jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            header = reader.readLine() or ""
+        finally:
+            stream.close()
+        groups.setdefault(header, []).append(status.getPath().toString())
+    return groups
+
+
+def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read staged CSV whose files may differ in column order or omit measures.
+
+    Spark's CSV reader applies one header to all files of a read, so files are
+    grouped by their own header line and each group is read separately; every
+    group is then bound to the table's columns by name (missing ones NULL)
+    and cast to the table's types.
+    """
+    parts = []
+    for files in _file_headers(spark, path).values():
+        raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(files)
+        present = set(raw.columns)
+        parts.append(raw.select(*[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType)
+            .alias(f.name) for f in schema.fields]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+                    schema: T.StructType) -> None:
+    """Stage rows as CSV, skipping keys already staged in ``path``."""
+    rows = df
+    if path_exists(spark, path):
+        staged = read_csv(spark, path, schema).select(*keys)
+        rows = df.join(staged, keys, "left_anti")
+    rows.write.mode("append").options(**CSV_OPTIONS).csv(path)
 
 
 def bag_digest(df: DataFrame) -> str:
