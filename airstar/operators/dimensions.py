@@ -23,30 +23,41 @@ def time_dimension(hourly: DataFrame) -> DataFrame:
                         cal["isweekend"].alias("isweekend"))
 
 
+def first_lines(readings: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Per ``key``: the values of its first line in (file_name, line_no) order.
+
+    Two steps keep the heavy pass a hash aggregation with a fixed-width
+    buffer: per (key, file, values) the smallest line number (about one row
+    per file), then per key the earliest of those few candidates.  A key
+    with a very large share of the lines (a busy site) still forms only one
+    small candidate row per file.
+    """
+    per_file = (readings.groupBy(key, "file_name", *values)
+                .agg(F.min("line_no").alias("line_no")))
+    best = (per_file.groupBy(key)
+            .agg(F.min_by(F.struct(*values, "file_name"),
+                          F.struct("file_name", "line_no")).alias("f")))
+    return best.select(key, *[F.col(f"f.{v}").alias(v) for v in values + ["file_name"]])
+
+
 def sensor_dimension(readings: DataFrame) -> DataFrame:
     """One record per sensor from its first raw line in (file_name, line_no) order.
 
     Uses uncleaned lines, so a sensor whose readings were all dropped is kept.
-    The partial aggregation keeps one candidate per sensor per partition, so
-    the shuffle is tiny even for sensors with very many readings.
     """
-    first = (readings.where(F.col("sensor_id").isNotNull())
-             .groupBy("sensor_id")
-             .agg(F.min_by(F.struct("sensor_type", "file_name"),
-                           F.struct("file_name", "line_no")).alias("f")))
-    return first.select("sensor_id", F.col("f.sensor_type").alias("sensor_type"),
-                        is_indoor(F.col("f.file_name")).alias("is_indoor"))
+    first = first_lines(readings.where(F.col("sensor_id").isNotNull()), "sensor_id",
+                        ["sensor_type"])
+    return first.select("sensor_id", "sensor_type",
+                        is_indoor(F.col("file_name")).alias("is_indoor"))
 
 
 def location_coordinates(readings: DataFrame) -> DataFrame:
     """Each location's coordinates from its first line having id, lat and lon."""
-    first = (readings.where(F.col("location_id").isNotNull() & F.col("lat").isNotNull()
-                            & F.col("lon").isNotNull())
-             .groupBy("location_id")
-             .agg(F.min_by(F.struct("lat", "lon"),
-                           F.struct("file_name", "line_no")).alias("c")))
-    return first.select("location_id", F.col("c.lat").alias("latitude"),
-                        F.col("c.lon").alias("longitude"))
+    rows = readings.where(F.col("location_id").isNotNull() & F.col("lat").isNotNull()
+                          & F.col("lon").isNotNull())
+    first = first_lines(rows, "location_id", ["lat", "lon"])
+    return first.select("location_id", F.col("lat").alias("latitude"),
+                        F.col("lon").alias("longitude"))
 
 
 def location_dimension(coords: DataFrame, places: DataFrame, zones: DataFrame) -> DataFrame:

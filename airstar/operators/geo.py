@@ -18,11 +18,15 @@ from airstar.functions.geometry import bbox, point_in_polygon, polygon_area
 DEFAULT_CELL_DEGREES = 1.0
 
 
-def polygon_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Polygons with bounding box, area and one row per grid cell the box touches."""
+def polygon_cells(polygons: DataFrame, key: str,
+                  cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """(key, bounding box, grid cell) for every cell a polygon's box touches.
+
+    The rings are not repeated per cell; they are joined back once per
+    candidate (point, polygon) pair.
+    """
     box = bbox(F.col("rings"))
-    with_box = polygons.select("*", *[v.alias(k) for k, v in box.items()],
-                               polygon_area(F.col("rings")).alias("area"))
+    with_box = polygons.select(key, *[v.alias(k) for k, v in box.items()])
     cx = F.sequence(F.floor(F.col("min_lon") / cell).cast("int"),
                     F.floor(F.col("max_lon") / cell).cast("int"))
     cy = F.sequence(F.floor(F.col("min_lat") / cell).cast("int"),
@@ -38,22 +42,24 @@ def _point_cells(points: DataFrame, cell: float) -> DataFrame:
     })
 
 
-def containing_polygons(points: DataFrame, polygons: DataFrame,
+def containing_polygons(points: DataFrame, polygons: DataFrame, key: str,
                         cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """All (point, polygon) pairs where the polygon contains the point.
 
-    ``points`` needs ``latitude`` and ``longitude``; the polygon's columns are
-    carried along with its ``area``.
+    ``points`` needs ``latitude`` and ``longitude``; ``polygons`` needs ``key``
+    and ``rings``, and its other columns are carried along with its ``area``.
     """
-    cells = polygon_cells(polygons, cell)
+    cells = polygon_cells(polygons, key, cell)
     pts = _point_cells(points, cell)
-    pairs = pts.join(cells, ["cell_x", "cell_y"], "inner")
     lon, lat = F.col("longitude"), F.col("latitude")
-    inside = (lon.between(F.col("min_lon"), F.col("max_lon"))
-              & lat.between(F.col("min_lat"), F.col("max_lat"))
-              & point_in_polygon(F.col("rings"), lon, lat))
-    return pairs.where(inside).drop("cell_x", "cell_y", "min_lon", "max_lon",
-                                    "min_lat", "max_lat", "rings")
+    candidates = (pts.join(cells, ["cell_x", "cell_y"], "inner")
+                  .where(lon.between(F.col("min_lon"), F.col("max_lon"))
+                         & lat.between(F.col("min_lat"), F.col("max_lat")))
+                  .drop("cell_x", "cell_y", "min_lon", "max_lon", "min_lat", "max_lat"))
+    shapes = polygons.withColumn("area", polygon_area(F.col("rings")))
+    return (candidates.join(shapes, key)
+            .where(point_in_polygon(F.col("rings"), lon, lat))
+            .drop("rings"))
 
 
 def reverse_geocode(coords: DataFrame, places: DataFrame,
@@ -64,7 +70,7 @@ def reverse_geocode(coords: DataFrame, places: DataFrame,
     """
     attrs = ["place_id", "city", "state", "country", "country_code", "zipcode"]
     matches = containing_polygons(coords.select("location_id", "latitude", "longitude"),
-                                  places.select(*attrs, "rings"), cell)
+                                  places.select(*attrs, "rings"), "place_id", cell)
     best = (matches.groupBy("location_id", "latitude", "longitude")
             .agg(F.min_by(F.struct(*attrs), F.struct("area", "place_id")).alias("p")))
     return best.select("location_id", "latitude", "longitude",
@@ -75,7 +81,7 @@ def assign_timezone(coords: DataFrame, zones: DataFrame,
                     cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Each location with the timezone containing it, NULL when none does."""
     pts = coords.select("location_id", "latitude", "longitude")
-    matches = containing_polygons(pts, zones.select("timezone", "rings"), cell)
+    matches = containing_polygons(pts, zones.select("timezone", "rings"), "timezone", cell)
     best = (matches.groupBy("location_id")
             .agg(F.min_by("timezone", F.struct("area", "timezone")).alias("timezone")))
     return pts.join(best, "location_id", "left")

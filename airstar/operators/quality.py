@@ -18,13 +18,19 @@ from airstar.sources.landing import newest_copy_order
 
 
 def _copies(raw: DataFrame) -> DataFrame:
-    """First and last download of every file fetched at least twice."""
+    """First and last download of every file fetched at least twice.
+
+    Repeated names are found from the narrow columns first; only their rows
+    carry text into the aggregation that picks the first and last copy.
+    """
+    repeated = (raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= 2))
     fields = F.struct("file_id", "run_id", "content")
-    return (raw.groupBy("file_name")
+    return (raw.join(repeated, "file_name", "left_semi")
+            .groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.min_by(fields, newest_copy_order()).alias("first"),
-                 F.max_by(fields, newest_copy_order()).alias("last"))
-            .where(F.col("n") >= 2))
+                 F.max_by(fields, newest_copy_order()).alias("last")))
 
 
 def late_readings_report(raw: DataFrame) -> DataFrame:
@@ -55,10 +61,16 @@ def late_readings_report(raw: DataFrame) -> DataFrame:
 
 
 def location_coordinate_conflicts(readings: DataFrame) -> DataFrame:
-    """Locations reported with more than one coordinate pair, and the pair kept."""
+    """Locations reported with more than one coordinate pair, and the pair kept.
+
+    Lines are first reduced to one row per (location, file, pair) with the
+    pair's first line, so the distinct counts run over that small table.
+    """
     rows = readings.where(F.col("location_id").isNotNull() & F.col("lat").isNotNull()
                           & F.col("lon").isNotNull())
-    return (rows.groupBy("location_id")
+    per_file = (rows.groupBy("location_id", "file_name", "lat", "lon")
+                .agg(F.min("line_no").alias("line_no")))
+    return (per_file.groupBy("location_id")
             .agg(F.count_distinct("lat", "lon").alias("n_pairs"),
                  F.count_distinct("file_name").alias("n_files"),
                  F.min_by(F.struct("lat", "lon"), F.struct("file_name", "line_no")).alias("k"))
@@ -69,8 +81,10 @@ def location_coordinate_conflicts(readings: DataFrame) -> DataFrame:
 
 def sensor_type_conflicts(readings: DataFrame) -> DataFrame:
     """Sensors whose lines name several type texts, and the text the warehouse keeps."""
-    rows = readings.where(F.col("sensor_id").isNotNull())
-    return (rows.groupBy("sensor_id")
+    per_file = (readings.where(F.col("sensor_id").isNotNull())
+                .groupBy("sensor_id", "file_name", "sensor_type")
+                .agg(F.min("line_no").alias("line_no")))
+    return (per_file.groupBy("sensor_id")
             .agg(F.array_sort(F.collect_set("sensor_type")).alias("types"),
                  F.min_by("sensor_type", F.struct("file_name", "line_no")).alias("kept"))
             .where(F.size("types") >= 2))

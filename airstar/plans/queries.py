@@ -217,11 +217,14 @@ def latest_reading_per_sensor(wh: Warehouse) -> DataFrame:
     temp = wh.table("temperature")
     keys = (conc.select("sensor_id", "time_id", "location_id")
             .unionByName(temp.select("sensor_id", "time_id", "location_id")))
-    latest = (keys.groupBy("sensor_id")
-              .agg(F.max_by(F.struct("time_id", "location_id"),
-                            F.struct(F.col("time_id"), -F.col("location_id"))).alias("k"))
-              .select("sensor_id", F.col("k.time_id").alias("time_id"),
-                      F.col("k.location_id").alias("location_id")))
+    # (time_id, lowest location_id) packed into one long: a hash aggregation.
+    packed = (F.col("time_id").cast("long") * F.lit(1 << 32)
+              + (F.lit(0x7FFFFFFF) - F.col("location_id")).cast("long"))
+    latest = (keys.groupBy("sensor_id").agg(F.max(packed).alias("k"))
+              .select("sensor_id",
+                      F.floor(F.col("k") / F.lit(1 << 32)).cast("int").alias("time_id"),
+                      (F.lit(0x7FFFFFFF) - F.pmod(F.col("k"), F.lit(1 << 32))).cast("int")
+                      .alias("location_id")))
     key = ["sensor_id", "time_id", "location_id"]
     t = wh.table("time").select("time_id", "timestamp")
     return (latest.join(conc, key, "left").join(temp, key, "left").join(t, "time_id", "left")

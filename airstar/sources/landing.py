@@ -9,7 +9,7 @@ file's day, so later jobs prune by day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstar.functions.paths import file_day, file_sensor_id, folder_of_url, type_token
@@ -22,35 +22,30 @@ def newest_copy_order() -> F.Column:
     return F.struct("run_id", "fetched_at", "file_id")
 
 
-def land_raw_files(raw: DataFrame) -> DataFrame:
+def land_raw_files(raw: DataFrame, files_per_day: int = 8) -> DataFrame:
     """One row per file_name with the newest copy's id, run and content.
 
-    A single aggregation on file_name; its partial (map-side) step already
-    drops older copies that share a partition, so the shuffle carries at most
-    one copy per file name per input partition.
+    The text moves through exactly one shuffle, on (day, hash bucket of the
+    file name).  The window that keeps the newest copy is partitioned by
+    (day, bucket, file_name), which that shuffle already satisfies, so no
+    second exchange and no map-side sort of file text is needed; the result
+    is already laid out for :func:`write_landed`.
     """
-    latest = (raw.groupBy("file_name")
-              .agg(F.max_by(F.struct("file_id", "run_id", "url", "content"),
-                            newest_copy_order()).alias("c")))
-    return latest.select(
-        "file_name",
-        folder_of_url(F.col("c.url")).alias("folder"),
-        file_day(F.col("file_name")).alias("day"),
-        F.col("c.file_id").alias("file_id"),
-        F.col("c.run_id").alias("run_id"),
-        F.col("c.content").alias("content"),
-    )
-
-
-def write_landed(landed: DataFrame, path: str, files_per_day: int = 8) -> None:
-    """Store the landed table partitioned by day (one folder per archive day).
-
-    Rows are spread over ``files_per_day`` hash buckets of the file name inside
-    each day, so no single task writes a whole (possibly very large) day.
-    """
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(files_per_day))
-    (landed.repartition("day", bucket).write.mode("overwrite")
-     .partitionBy("day").parquet(path))
+    keyed = raw.select("file_name", "file_id", "run_id", "fetched_at", "url", "content",
+                       file_day(F.col("file_name")).alias("day"),
+                       F.pmod(F.xxhash64("file_name"), F.lit(files_per_day)).alias("_bucket"))
+    spread = keyed.repartition("day", "_bucket")
+    newest = Window.partitionBy("day", "_bucket", "file_name").orderBy(
+        F.col("run_id").desc(), F.col("fetched_at").desc(), F.col("file_id").desc())
+    return (spread.withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1)
+            .select("file_name", folder_of_url(F.col("url")).alias("folder"), "day",
+                    "file_id", "run_id", "content"))
+
+
+def write_landed(landed: DataFrame, path: str) -> None:
+    """Store the landed table partitioned by day (a few files per archive day)."""
+    landed.write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def file_catalog(raw: DataFrame) -> DataFrame:
