@@ -16,6 +16,8 @@ re-running the job (or replaying files) over a loaded folder adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +109,17 @@ class Warehouse:
         return out
 
 
+def run_together(*steps: Callable[[], None]) -> None:
+    """Submit independent Spark jobs from several driver threads and wait for all.
+
+    The jobs share the executors; small jobs overlap their scheduling latency
+    instead of queueing one behind the other.  The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def stage_readings(spark: SparkSession, landed: DataFrame, stage: str) -> None:
     """Parse once into a staged readings table; derive the four per-line outputs from it.
 
@@ -118,31 +131,45 @@ def stage_readings(spark: SparkSession, landed: DataFrame, stage: str) -> None:
     read_sensor_csv(landed, with_reason=True).write.mode("overwrite").parquet(
         f"{stage}/readings")
     readings = spark.read.parquet(f"{stage}/readings")
-    (readings.where(F.col("reason").isNotNull())
-     .select("file_name", "line_no", "reason")
-     .write.mode("overwrite").parquet(f"{stage}/rejected_readings"))
     clean = readings.where(F.col("reason").isNull())
-    hourly_means(clean).write.mode("overwrite").parquet(f"{stage}/hourly")
-    sensor_dimension(readings).write.mode("overwrite").parquet(f"{stage}/sensors")
-    location_coordinates(readings).write.mode("overwrite").parquet(f"{stage}/coordinates")
+    run_together(
+        lambda: (readings.where(F.col("reason").isNotNull())
+                 .select("file_name", "line_no", "reason")
+                 .write.mode("overwrite").parquet(f"{stage}/rejected_readings")),
+        lambda: hourly_means(clean).write.mode("overwrite").parquet(f"{stage}/hourly"),
+        lambda: sensor_dimension(readings).write.mode("overwrite").parquet(f"{stage}/sensors"),
+        lambda: (location_coordinates(readings).write.mode("overwrite")
+                 .parquet(f"{stage}/coordinates")))
 
 
 def load_batch(wh: Warehouse, sensors: DataFrame, hours: DataFrame, locations: DataFrame,
                conc: DataFrame, temp: DataFrame, batch_id: int = 0) -> None:
     """Dimensions first, then facts whose three keys are stored; orphans aside."""
     spark = wh.spark
-    for name, batch in (("sensor", sensors), ("time", hours), ("location", locations)):
-        insert_if_absent(spark, batch.select(*WAREHOUSE_SCHEMAS[name].fieldNames()),
-                         wh.path(name), WAREHOUSE_KEYS[name], schema=WAREHOUSE_SCHEMAS[name])
+
+    def load_dimension(name: str, batch: DataFrame) -> Callable[[], None]:
+        return lambda: insert_if_absent(
+            spark, batch.select(*WAREHOUSE_SCHEMAS[name].fieldNames()), wh.path(name),
+            WAREHOUSE_KEYS[name], schema=WAREHOUSE_SCHEMAS[name])
+
+    # The three dimensions are independent of each other ...
+    run_together(load_dimension("sensor", sensors), load_dimension("time", hours),
+                 load_dimension("location", locations))
+    # ... and every fact step starts only after all of them are stored.
     dims = [wh.table("sensor"), wh.table("location"), wh.table("time")]
     orphans = orphan_facts("concentration", conc, *dims).unionByName(
         orphan_facts("temperature", temp, *dims))
-    orphans.write.mode("overwrite").parquet(f"{wh.root}/orphans/batch_id={batch_id}")
-    for name, batch, schema in (("concentration", conc, CONCENTRATION),
-                                ("temperature", temp, TEMPERATURE)):
-        insert_if_absent(spark, loadable_facts(batch, *dims).select(*schema.fieldNames()),
-                         wh.path(name), WAREHOUSE_KEYS[name], partition_by="day_id",
-                         schema=schema)
+
+    def load_fact(name: str, batch: DataFrame, schema) -> Callable[[], None]:
+        return lambda: insert_if_absent(
+            spark, loadable_facts(batch, *dims).select(*schema.fieldNames()), wh.path(name),
+            WAREHOUSE_KEYS[name], partition_by="day_id", schema=schema)
+
+    run_together(
+        lambda: orphans.write.mode("overwrite").parquet(
+            f"{wh.root}/orphans/batch_id={batch_id}"),
+        load_fact("concentration", conc, CONCENTRATION),
+        load_fact("temperature", temp, TEMPERATURE))
 
 
 def ingest_landed(wh: Warehouse, landed: DataFrame, places: DataFrame, zones: DataFrame,
@@ -153,11 +180,15 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, places: DataFrame, zones: Da
     which cuts the lineage: a lost executor recomputes at most one step.
     """
     stage = wh.stage_dir(batch_id)
-    invalid_files(landed).write.mode("overwrite").parquet(f"{stage}/invalid_files")
-    stage_readings(wh.spark, landed, stage)
+    run_together(
+        lambda: invalid_files(landed).write.mode("overwrite").parquet(f"{stage}/invalid_files"),
+        lambda: stage_readings(wh.spark, landed, stage))
     hourly = wh.staged("hourly", batch_id)
-    concentration_facts(hourly).write.mode("overwrite").parquet(f"{stage}/concentration_facts")
-    temperature_facts(hourly).write.mode("overwrite").parquet(f"{stage}/temperature_facts")
+    run_together(
+        lambda: concentration_facts(hourly).write.mode("overwrite").parquet(
+            f"{stage}/concentration_facts"),
+        lambda: temperature_facts(hourly).write.mode("overwrite").parquet(
+            f"{stage}/temperature_facts"))
     coords = wh.staged("coordinates", batch_id)
     if wh.exists("location"):
         # Stored locations always win, so only new ones need the spatial join.
