@@ -10,6 +10,8 @@ stored below ``spark.checkpoint.dir``; it is built on first use.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +36,20 @@ from airstar.sources.landing import LANDED_COLUMNS
 from airstar.sources.tables import WAREHOUSE_INPUTS, fingerprint, read_table, table_path
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so a changed build never reuses old tables."""
+    digest = hashlib.sha256()
+    package = pathlib.Path(__file__).resolve().parent
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The loaded warehouse for a data folder, built once per input fingerprint."""
+    """The loaded warehouse for a data folder, built once per input and code version."""
     sig = fingerprint(spark, [table_path(data_dir, n) for n in WAREHOUSE_INPUTS])
-    root = f"{checkpoint_root(spark)}/warehouse/{sig}"
+    root = f"{checkpoint_root(spark)}/warehouse/{sig}-{_code_digest()}"
     return materialized_warehouse(spark, read_table(spark, data_dir, "raw_files"),
                                   read_table(spark, data_dir, "place_boundaries"),
                                   read_table(spark, data_dir, "timezone_boundaries"), root)
