@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstar.functions.paths import type_token
-from airstar.operators.readings import (clean_readings, file_headers, hourly_means,
-                                        read_sensor_csv)
+from airstar.functions.timekeys import time_id
+from airstar.operators.readings import file_headers, read_sensor_csv
 from airstar.sources.landing import newest_copy_order
 
 
@@ -42,8 +42,12 @@ def late_readings_report(raw: DataFrame) -> DataFrame:
                           F.col("last.content").alias("content"))
 
     def hours(copy: DataFrame) -> DataFrame:
-        return (hourly_means(clean_readings(read_sensor_csv(copy)))
-                .select("file_name", "time_id").distinct())
+        # Hours holding at least one kept reading; counting kept lines per hour
+        # keeps the filter above the aggregation, so each line is parsed once.
+        lines = read_sensor_csv(copy, with_reason=True)
+        return (lines.groupBy("file_name", time_id(F.col("timestamp")).alias("time_id"))
+                .agg(F.count_if(F.col("reason").isNull()).alias("n_kept"))
+                .where(F.col("n_kept") > 0).select("file_name", "time_id"))
 
     new_hours = (hours(lasts).join(hours(firsts), ["file_name", "time_id"], "left_anti")
                  .groupBy("file_name").agg(F.count(F.lit(1)).alias("new_hours")))

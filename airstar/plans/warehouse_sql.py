@@ -396,6 +396,60 @@ SELECT row_number() OVER (ORDER BY distance_km, location_id)::INTEGER AS rank, l
   FROM location_table)
 ORDER BY distance_km, location_id LIMIT 10""")
 
+QUARANTINE_INVALID_FILES_SQL = _with("""
+SELECT file_name, run_id,
+       CASE WHEN len(names) = 0 THEN 'empty' ELSE 'missing columns' END AS reason, missing
+FROM checked WHERE len(missing) > 0""")
+
+LOCATION_COORDINATE_CONFLICTS_SQL = _with("""
+SELECT location_id, count(DISTINCT (lat, lon)) AS n_pairs, count(DISTINCT file_name) AS n_files,
+       arg_min(lat, (file_name, line_no)) AS latitude, arg_min(lon, (file_name, line_no)) AS longitude
+FROM readings WHERE location_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY location_id HAVING count(DISTINCT (lat, lon)) >= 2""")
+
+SENSOR_TYPE_CONFLICTS_SQL = _with("""
+SELECT sensor_id, list_sort(list_distinct(list(sensor_type))) AS types,
+       arg_min_null(sensor_type, (file_name, line_no)) AS kept
+FROM readings WHERE sensor_id IS NOT NULL
+GROUP BY sensor_id HAVING len(list_distinct(list(sensor_type))) >= 2""")
+
+_FILE_QUALITY = """
+file_quality AS (
+  SELECT c.file_name, regexp_extract(c.url, '^https://archive\\.example\\.net/(.*/)[^/]*$', 1)
+           AS folder,
+         regexp_extract(c.file_name, '^[^_]*_(.*?)_sensor_', 1) AS type_token,
+         len(c.missing) = 0 AS valid,
+         CASE WHEN len(c.missing) = 0 THEN c.n_data_lines ELSE 0 END AS n_lines,
+         coalesce(k.n_kept, 0) AS n_kept, coalesce(h.n_hours, 0) AS n_hours,
+         coalesce(r.n_incomplete, 0) AS n_incomplete, coalesce(r.n_implausible, 0) AS n_implausible
+  FROM checked c
+  LEFT JOIN (SELECT file_name, count(*) AS n_kept FROM clean GROUP BY file_name) k USING (file_name)
+  LEFT JOIN (SELECT file_name, count(*) AS n_hours FROM hourly GROUP BY file_name) h USING (file_name)
+  LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE reason = 'incomplete') AS n_incomplete,
+                    count(*) FILTER (WHERE reason = 'implausible') AS n_implausible
+             FROM classified WHERE reason IS NOT NULL GROUP BY file_name) r USING (file_name)
+)"""
+
+FOLDER_QUALITY_REPORT_SQL = f"""WITH {PIPELINE_CTES}, {_FILE_QUALITY},
+listed AS (
+  SELECT folder, count(DISTINCT href) AS n_listed FROM (
+    SELECT regexp_extract(page_url, '^https://archive\\.example\\.net/(.*/)$', 1) AS folder,
+           unnest(regexp_extract_all(html, '<[aA]\\s[^>]*?href="([^"]*)"', 1)) AS href
+    FROM listing_pages WHERE http_status = 200 AND html IS NOT NULL)
+  WHERE contains(href, '.csv') AND folder <> '' GROUP BY folder
+)
+SELECT l.folder, l.n_listed, coalesce(count(q.file_name), 0) AS n_landed,
+       coalesce(count(*) FILTER (WHERE q.valid), 0) AS n_valid,
+       coalesce(sum(q.n_lines), 0)::BIGINT AS n_lines, coalesce(sum(q.n_kept), 0)::BIGINT AS n_kept,
+       coalesce(sum(q.n_hours), 0)::BIGINT AS n_hours
+FROM listed l LEFT JOIN file_quality q USING (folder) GROUP BY l.folder, l.n_listed"""
+
+READING_QUALITY_BY_TYPE_SQL = f"""WITH {PIPELINE_CTES}, {_FILE_QUALITY}
+SELECT type_token, count(*) AS n_files, count(*) FILTER (WHERE NOT valid) AS n_invalid,
+       sum(n_lines)::BIGINT AS n_lines, sum(n_kept)::BIGINT AS n_kept,
+       sum(n_incomplete)::BIGINT AS n_incomplete, sum(n_implausible)::BIGINT AS n_implausible
+FROM file_quality GROUP BY type_token"""
+
 QUERIES = {
     "land_raw_files": LAND_RAW_FILES_SQL,
     "validate_headers": VALIDATE_HEADERS_SQL,
@@ -429,4 +483,9 @@ QUERIES = {
     "latest_reading_per_sensor": LATEST_READING_PER_SENSOR_SQL,
     "colocated_spread": COLOCATED_SPREAD_SQL,
     "nearest_locations": NEAREST_LOCATIONS_SQL,
+    "quarantine_invalid_files": QUARANTINE_INVALID_FILES_SQL,
+    "location_coordinate_conflicts": LOCATION_COORDINATE_CONFLICTS_SQL,
+    "sensor_type_conflicts": SENSOR_TYPE_CONFLICTS_SQL,
+    "folder_quality_report": FOLDER_QUALITY_REPORT_SQL,
+    "reading_quality_by_type": READING_QUALITY_BY_TYPE_SQL,
 }
