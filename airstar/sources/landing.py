@@ -22,20 +22,31 @@ def newest_copy_order() -> F.Column:
     return F.struct("run_id", "fetched_at", "file_id")
 
 
-def land_raw_files(raw: DataFrame, files_per_day: int = 8) -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame (file sizes for a scan); no data is read."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def land_raw_files(raw: DataFrame, bytes_per_partition: int = 256 << 20) -> DataFrame:
     """One row per file_name with the newest copy's id, run and content.
 
-    The text moves through exactly one shuffle, on (day, hash bucket of the
-    file name).  The window that keeps the newest copy is partitioned by
-    (day, bucket, file_name), which that shuffle already satisfies, so no
-    second exchange and no map-side sort of file text is needed; the result
-    is already laid out for :func:`write_landed`.
+    The text moves through exactly one shuffle: range partitioning on
+    (day, file_name), with as many partitions as the input needs for about
+    ``bytes_per_partition`` each.  The window that keeps the newest copy is
+    partitioned by (day, file_name), which that shuffle already satisfies, so
+    there is no second exchange and no map-side sort of file text.  Each
+    partition holds a contiguous slice of days, so writing by day produces a
+    few evenly sized files per day, however large a day is.
     """
+    spark = raw.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(raw)
+    # An unknown size is reported as a huge default; then the floor is used.
+    n = floor if size >= 1 << 62 else int(max(floor, -(-size // bytes_per_partition)))
     keyed = raw.select("file_name", "file_id", "run_id", "fetched_at", "url", "content",
-                       file_day(F.col("file_name")).alias("day"),
-                       F.pmod(F.xxhash64("file_name"), F.lit(files_per_day)).alias("_bucket"))
-    spread = keyed.repartition("day", "_bucket")
-    newest = Window.partitionBy("day", "_bucket", "file_name").orderBy(
+                       file_day(F.col("file_name")).alias("day"))
+    spread = keyed.repartitionByRange(n, "day", "file_name")
+    newest = Window.partitionBy("day", "file_name").orderBy(
         F.col("run_id").desc(), F.col("fetched_at").desc(), F.col("file_id").desc())
     return (spread.withColumn("_rank", F.row_number().over(newest))
             .where(F.col("_rank") == 1)
