@@ -45,8 +45,7 @@ def upsert_landed(spark: SparkSession, batch: DataFrame, table: str, staging: st
         merged = merged.withColumn("folder", folder_of_url(F.col("url")))
         merged.write.mode("overwrite").parquet(staging)
         staged = spark.read.parquet(staging)
-        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n = max(1, min(floor, -(-estimated_bytes(staged) // (256 << 20))))
+        n = int(max(1, -(-estimated_bytes(staged) // (256 << 20))))
         # Range partitions on (day, file_name): a large day spreads over several
         # tasks, and each task writes a contiguous slice of days.
         (staged.repartitionByRange(n, "day", "file_name").write.mode("overwrite")
