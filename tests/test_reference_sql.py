@@ -1,4 +1,7 @@
-"""Every job with reference SQL returns the same bag of rows as DuckDB on that SQL."""
+"""Every job with reference SQL returns the same bag of rows as DuckDB on that SQL,
+on the smallest scale and on the odd tables (nulls, repeated rows, repeated keys)."""
+
+import os
 
 import pytest
 
@@ -9,14 +12,23 @@ from airstar.plans import warehouse_sql
 from oracle import compare, duck
 
 REFERENCE = {**archive_sql.QUERIES, **warehouse_sql.QUERIES}
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} is not present")
+    return path
 
 
 @pytest.fixture(scope="module")
-def con(sf0001):
-    return duck(sf0001)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference(spark, sf0001, con, name):
-    df = getattr(jobs, name)(spark, sf0001)
+def test_matches_reference(spark, folder, con, name):
+    df = getattr(jobs, name)(spark, folder)
     assert compare(df, con, REFERENCE[name], ordered=(name == "available_hours")) is None
