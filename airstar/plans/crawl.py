@@ -65,7 +65,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
     """Store the download manifest, one folder per archive folder."""
-    manifest.write.mode("overwrite").partitionBy("folder").parquet(path)
+    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("folder").parquet(path))
     return read_manifest(manifest.sparkSession, path)
 
 
@@ -76,8 +77,11 @@ def discard_manifests(spark: SparkSession, manifest_path: str, ledger: DataFrame
     done = ledger.where(F.col("processed")).select("folder")
     kept = read_manifest(spark, manifest_path).join(done, "folder", "left_anti")
     tmp = manifest_path.rstrip("/") + "_kept"
-    kept.write.mode("overwrite").partitionBy("folder").parquet(tmp)
-    (read_manifest(spark, tmp).write.mode("overwrite").partitionBy("folder")
+    (kept.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("folder").parquet(tmp))
+    # Static overwrite: folders absent from the kept rows disappear.
+    (read_manifest(spark, tmp).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("folder")
      .parquet(manifest_path))
 
 

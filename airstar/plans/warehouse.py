@@ -242,10 +242,11 @@ def create_star_schema(spark: SparkSession, root: str, drop: bool = False) -> Wa
         if wh.exists(name) and not drop:
             continue
         empty = spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-        writer = empty.write.mode("overwrite")
+        writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if name in FACTS:
             empty = empty.withColumn("day_id", F.lit(None).cast("int"))
-            writer = empty.write.mode("overwrite").partitionBy("day_id")
+            writer = (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                      .partitionBy("day_id"))
         writer.parquet(wh.path(name))
     wh.register_views()
     return wh

@@ -56,7 +56,8 @@ def land_raw_files(raw: DataFrame, bytes_per_partition: int = 256 << 20) -> Data
 
 def write_landed(landed: DataFrame, path: str) -> None:
     """Store the landed table partitioned by day (a few files per archive day)."""
-    landed.write.mode("overwrite").partitionBy("day").parquet(path)
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("day").parquet(path))
 
 
 def file_catalog(raw: DataFrame) -> DataFrame:

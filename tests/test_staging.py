@@ -74,3 +74,23 @@ def test_export_name_depends_on_rows_only(spark, wh):
     a = spark.createDataFrame([("x", None)], "a string, b string")
     b = spark.createDataFrame([("x", "")], "a string, b string")
     assert S.bag_digest(a) != S.bag_digest(b)
+
+
+def test_drop_replaces_loaded_tables(spark, wh):
+    assert wh.table("concentration").count() > 0
+    create_star_schema(spark, wh.root, drop=True)
+    assert all(wh.table(name).count() == 0 for name in LOAD_ORDER)
+
+
+def test_discard_manifests_removes_processed_folders(spark):
+    from airstar.plans.crawl import discard_manifests, read_manifest, write_manifest
+    # Made-up manifest rows for two folders; one of them becomes processed.
+    manifest = spark.createDataFrame(
+        [("a/", "https://archive.example.net/a/1.csv", "1.csv", False),
+         ("b/", "https://archive.example.net/b/2.csv", "2.csv", False)],
+        "folder string, url string, file_name string, gz boolean")
+    ledger = spark.createDataFrame([("a/", True), ("b/", False)], "folder string, processed boolean")
+    path = work_dir(spark, "manifest") + "/m"
+    write_manifest(manifest, path)
+    discard_manifests(spark, path, ledger)
+    assert [r.folder for r in read_manifest(spark, path).collect()] == ["b/"]
