@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FACT_KEYS = ["location_id", "time_id", "sensor_id"]
 
 
 def _first_file_wins(rows: DataFrame, values: list[str]) -> DataFrame:
-    """One row per fact key; when several files give a key, the lowest file_name wins."""
-    return (rows.groupBy(*FACT_KEYS)
-            .agg(F.min_by(F.struct(*values), F.col("file_name")).alias("v"))
-            .select(*FACT_KEYS, *[F.col(f"v.{c}").alias(c) for c in values]))
+    """One row per fact key; when several files give a key, the lowest file_name wins.
+
+    A rank-1 window: one shuffle on the key and one sort, which Spark runs as
+    a per-group limit; keys are (location, hour, sensor), so even a site with
+    many sensors spreads over many groups.
+    """
+    first = Window.partitionBy(*FACT_KEYS).orderBy("file_name")
+    return (rows.withColumn("_rank", F.row_number().over(first))
+            .where(F.col("_rank") == 1).select(*FACT_KEYS, *values))
 
 
 def concentration_facts(hourly: DataFrame) -> DataFrame:
