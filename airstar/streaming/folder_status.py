@@ -75,10 +75,14 @@ def merge_url_updates(spark: SparkSession, updates: DataFrame, root: str, epoch:
 
 
 def folder_status_stream(spark: SparkSession, drop_dir: str, root: str,
-                         checkpoint: str) -> DataFrame:
-    """Run over everything available in ``drop_dir``; return the folder status table."""
-    log = (spark.readStream.schema(FETCH_LOG_SCHEMA).option("maxFilesPerTrigger", 1)
-           .parquet(drop_dir))
+                         checkpoint: str, files_per_batch: int = 8) -> DataFrame:
+    """Run over everything available in ``drop_dir``; return the folder status table.
+
+    Several arrival files may form one micro-batch: the per-URL state is a
+    maximum, so grouping arrivals differently never changes the result.
+    """
+    log = (spark.readStream.schema(FETCH_LOG_SCHEMA)
+           .option("maxFilesPerTrigger", files_per_batch).parquet(drop_dir))
     per_url = (log.groupBy("folder", "url")
                .agg(F.max(F.col("http_status").isin(*SETTLED_STATUSES).cast("int"))
                     .alias("settled_flag"),

@@ -55,12 +55,17 @@ def upsert_landed(spark: SparkSession, batch: DataFrame, table: str, staging: st
 
 
 def landed_stream(spark: SparkSession, drop_dir: str, table: str, checkpoint: str,
-                  staging_root: str) -> DataFrame:
-    """Run the upserting stream over everything available; return the landed table."""
+                  staging_root: str, files_per_batch: int = 8) -> DataFrame:
+    """Run the upserting stream over everything available; return the landed table.
+
+    Several arrival files may form one micro-batch: within a batch and against
+    the stored copy the greatest (run_id, fetched_at, file_id) wins, so the
+    grouping of arrivals never changes the result.
+    """
     def merge(batch: DataFrame, epoch_id: int) -> None:
         upsert_landed(spark, batch, table, f"{staging_root}/epoch={epoch_id}")
 
-    query = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1)
+    query = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
              .parquet(drop_dir).writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
