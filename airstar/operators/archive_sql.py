@@ -60,15 +60,19 @@ FOLDERS_IN_RANGE_SQL = f"""WITH {_DISCOVERED}, {_CHECKED}
 SELECT c.request_id, d.folder, d.folder_date FROM checked c JOIN discovered d
   ON d.folder_date BETWEEN c.start AND c."end" WHERE c.valid"""
 
-_REGISTERED = f"""{_DISCOVERED},
+def _registered(start: str, end: str) -> str:
+    return f"""{_DISCOVERED},
 registered AS (
   SELECT folder, processed FROM folder_ledger
   UNION ALL
   SELECT folder, false FROM discovered
-  WHERE folder_date BETWEEN DATE '2023-12-20' AND DATE '2024-03-05'
+  WHERE folder_date BETWEEN DATE '{start}' AND DATE '{end}'
     AND folder NOT IN (SELECT folder FROM folder_ledger)
 )"""
 
+
+_REGISTERED = _registered("2023-12-20", "2024-03-05")
+
 REGISTER_NEW_FOLDERS_SQL = f"WITH {_REGISTERED}\nSELECT * FROM registered"
 
 PENDING_FOLDERS_SQL = f"WITH {_REGISTERED}\nSELECT folder FROM registered WHERE NOT processed"
@@ -118,6 +122,39 @@ SELECT url, min(folder) AS folder, count(DISTINCT run_id) AS n_runs, count(*) AS
 FROM attempts GROUP BY url
 HAVING NOT coalesce(bool_or(http_status IN (200, 404)), false)"""
 
+RUN_FOR_DATE_RANGE_SQL = f"""WITH {_registered("2024-01-17", "2024-03-05")}, {_COMPLETION},
+links AS (
+  SELECT page_url, unnest(regexp_extract_all(html, {_HREF}, 1)) AS href
+  FROM listing_pages WHERE http_status = 200 AND html IS NOT NULL
+),
+pending AS (SELECT folder FROM registered WHERE NOT processed),
+manifest AS (
+  SELECT DISTINCT p.folder, l.page_url || l.href AS url
+  FROM pending p JOIN links l ON l.page_url = '{_ROOT}' || p.folder
+  WHERE contains(l.href, '.csv')
+),
+downloads AS (SELECT r.*, m.folder FROM raw_files r JOIN manifest m USING (url)),
+newest AS (
+  SELECT file_name, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name
+                                 ORDER BY run_id DESC, fetched_at DESC, file_id DESC) AS rn
+    FROM downloads) WHERE rn = 1
+),
+validity AS (
+  SELECT file_name, coalesce(list_has_all(string_split(
+           list_filter(regexp_split_to_array(content, '\\r?\\n|\\r$'),
+                       lambda x: x <> '')[1], ';'),
+           ['sensor_id', 'sensor_type', 'location', 'lat', 'lon', 'timestamp']), false) AS valid
+  FROM newest
+),
+landed AS (SELECT DISTINCT folder, file_name FROM downloads)
+SELECT p.folder, r.processed OR coalesce(c.complete, false) AS processed,
+       (SELECT count(*) FROM manifest m WHERE m.folder = p.folder) AS n_listed,
+       (SELECT count(*) FROM landed l WHERE l.folder = p.folder) AS n_landed,
+       (SELECT count(*) FROM landed l JOIN validity v USING (file_name)
+        WHERE l.folder = p.folder AND v.valid) AS n_valid
+FROM pending p JOIN registered r USING (folder) LEFT JOIN completion c USING (folder)"""
+
 FILE_CATALOG_SQL = """
 SELECT file_name, try_strptime(substr(file_name, 1, 10), '%Y-%m-%d')::DATE AS day,
        regexp_extract(file_name, '^[^_]*_(.*?)_sensor_', 1) AS type_token,
@@ -139,4 +176,5 @@ QUERIES = {
     "mark_processed_folders": MARK_PROCESSED_FOLDERS_SQL,
     "retry_queue": RETRY_QUEUE_SQL,
     "file_catalog": FILE_CATALOG_SQL,
+    "run_for_date_range": RUN_FOR_DATE_RANGE_SQL,
 }
