@@ -93,3 +93,9 @@ def test_late_copy_only_adds_missing_hours(spark, wh):
     wh2 = build_warehouse(spark, late, places(spark), zones(spark), root, batch_id=1)
     got = rows(wh2.table("concentration"))
     assert got == CONCENTRATION | {(10, 72463, 1, 7.0, 3.0)}
+
+
+def test_combined_measurements_can_take_weather_hour(wh):
+    rows_ = Q.combined_measurements(wh, 10, *DAY, coalesce_timestamp=True).collect()
+    weather_only = [r for r in rows_ if r.p_1 is None]
+    assert [(r.temperature, r.timestamp.hour) for r in weather_only] == [(60.0, 4)]
