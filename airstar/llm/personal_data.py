@@ -226,6 +226,29 @@ def find_personal_data(docs: DataFrame, folder: str) -> DataFrame:
         x["kind"].alias("kind"), x["start"].alias("start"), x["until"].alias("until"))).alias("more"))
 
 
+def redact(docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with the kind of each piece of personal data in its place, as in ``[email]``.
+
+    ``n_chars`` follows the text.  ``doc_id`` must be unique among rows with personal data.
+    """
+    found = find_personal_data(docs, folder).select("doc_id", F.reverse(F.sort_array(F.transform(
+        F.concat("base", "more"), lambda x: F.struct(x["start"].alias("start"), x["until"].alias("until"),
+                                                     x["kind"].alias("kind"))))).alias("spans")).where("size(spans) > 0")
+    names = F.array(*[F.lit(f"[{x}]") for x in KINDS])
+
+    def replaced(state, x):
+        # From the last span to the first, so the places ahead stay right; overlaps are cut.
+        until = F.least(x["until"], state["edge"])
+        text = F.concat(F.substring(state["text"], F.lit(1), x["start"]), names[x["kind"]],
+                        F.substring(state["text"], until + 1, F.length(state["text"])))
+        return F.struct(text.alias("text"), x["start"].alias("edge"))
+
+    start = F.struct(F.col("text").alias("text"), F.lit((1 << 31) - 1).alias("edge"))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", start, replaced, lambda x: x["text"]))
+    return (docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+            .select(docs.columns))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of strict spans per kind, a digest of them, and all spans of each document."""
     found = find_personal_data(read_table(spark, data_dir, "documents"), work_dir(spark, "personal-data"))

@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from airstar.llm.personal_data import (KINDS, emails, estimate_odds, find_personal_data, passes_luhn, personal_data,
-                                       strict_spans)
+                                       redact, strict_spans)
 from airstar.session import work_dir
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -61,3 +61,13 @@ def test_reliable_labelers_are_found():
     patterns, place, counts = np.unique(np.where(votes, 1, 2), axis=0, return_inverse=True, return_counts=True)
     odds = estimate_odds(patterns, counts)[place.ravel()]
     assert ((odds > 0.5) == real).mean() > 0.95
+
+
+def test_redaction(spark, documents):
+    # Invented addresses.
+    texts = ["é mail a.b@example.com, ip 10.0.0.1!", "+4222222222222, both a phone and a card number", "nothing", None, ""]
+    docs = documents(texts).selectExpr("doc_id", "text", "length(text) as n_chars")
+    found = {r.doc_id: r for r in redact(docs, work_dir(spark, "test-personal-data")).collect()}
+    assert found[0].text == "é mail [email], ip [ip]!" and found[0].n_chars == len(found[0].text)
+    assert not any(c.isdigit() for c in found[1].text)
+    assert [found[i].text for i in (2, 3, 4)] == texts[2:]
