@@ -7,14 +7,18 @@ transpose holds all overlaps.  Only few of its cells can reach the similarity:
   n-grams, in any common order.  Frequent n-grams come last in that order, so
   passages that many documents share don't bring those together.
 * Their sizes differ by a fifth at most.
+* With the n-grams dealt into blocks of columns, the smaller count of each block
+  adds up to at least the overlap that the sizes call for.
 
-The cells left are computed in blocks of pairs.  Copies of a text count once, and
+The cells left are computed in blocks of pairs; only documents that stand in one
+have their n-grams brought together.  Copies of a text count once, and
 documents that are known to hang together aren't compared with each other again,
 so a large group of near copies costs about as many comparisons as it has members.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,7 +37,9 @@ SIMILARITY = 80          # per cent
 FREQUENT = 1 / 2000      # share of all documents from which an n-gram comes last
 ROUNDS = 2               # of comparing neighbours, before all pairs that are left
 PAIR_BYTES = 16 << 20    # n-grams multiplied at once
-SETS = "doc_id long, n_shingles long, low long, high long, first binary"
+COLUMN_BLOCKS = 256
+MARKS = 1 << 26          # bits of the mask that tells scans which documents are wanted
+SETS = "doc_id long, n_shingles long, low long, high long, counts binary"
 
 
 def ngram_sets(texts: pa.Array, size: int = NGRAM) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -77,47 +83,88 @@ def frequent_ngrams(docs: DataFrame, share: float = FREQUENT) -> np.ndarray:
     return np.sort(found.column("key").to_numpy().view(np.uint64))
 
 
-def _sets(frequent: np.ndarray, similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Size, a digest of all n-grams, and the n-grams of which similar documents share one."""
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size of each set of n-grams, a digest of it, and how many fall into each block of columns."""
+    for batch in batches:
+        columns: list[list] = [[], [], []]
+        counts: list[bytes] = []
+        for _, keys, offsets in ngram_sets(batch.column("text")):
+            size = np.diff(offsets)
+            total = np.append(np.uint64(0), np.cumsum(keys))
+            crossed = np.append(np.uint64(0), np.cumsum(keys * (keys >> np.uint64(17) | np.uint64(1))))
+            for column, values in zip(columns, (size, *(x[offsets[1:]] - x[offsets[:-1]] for x in (total, crossed)))):
+                column.append(values.view(np.int64))
+            place = np.repeat(np.arange(len(size)), size) * COLUMN_BLOCKS + (keys % np.uint64(COLUMN_BLOCKS)).astype(np.int64)
+            found = np.bincount(place, minlength=len(size) * COLUMN_BLOCKS).clip(max=65535).astype(np.uint16)
+            counts += [x.tobytes() for x in found.reshape(len(size), COLUMN_BLOCKS)]
+        joined = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in columns]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, joined), pa.array(counts, pa.binary())],
+                                         [x.split()[0] for x in SETS.split(", ")])
+
+
+def _first_ngrams(frequent: np.ndarray, similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each n-gram of which a similar document must have one in its own first ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, lows, highs, firsts = [], [], [], []
-            for _, keys, offsets in ngram_sets(batch.column("text")):
-                count = np.diff(offsets)
-                total = np.append(np.uint64(0), np.cumsum(keys))
-                crossed = np.append(np.uint64(0), np.cumsum(keys * (keys >> np.uint64(17) | np.uint64(1))))
+            docs = batch.column("doc_id").to_numpy()
+            for row, keys, offsets in ngram_sets(batch.column("text")):
+                size = np.diff(offsets)
                 late = np.zeros(len(keys), bool)
                 if len(frequent):
                     late = frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
-                owner = np.repeat(np.arange(len(count)), count)
-                keys = keys[np.lexsort((keys, late, owner))]
-                need = count - -(-similarity * count // 100) + 1
-                sizes.append(count)
-                lows.append(total[offsets[1:]] - total[offsets[:-1]])
-                highs.append(crossed[offsets[1:]] - crossed[offsets[:-1]])
-                firsts += [keys[a:a + n].tobytes() for a, n in zip(offsets.tolist(), np.where(count, need, 0).tolist())]
-            joined = [np.concatenate(x).view(np.int64) if x else np.zeros(0, np.int64) for x in (sizes, lows, highs)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, joined), pa.array(firsts, pa.binary())],
-                                             [x.split()[0] for x in SETS.split(", ")])
+                owner = np.repeat(np.arange(len(size)), size)
+                order = np.lexsort((keys, late, owner))
+                first = np.arange(len(keys)) - offsets[:-1][owner] < (size - -(-similarity * size // 100) + 1)[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    keys[order][first].view(np.int64), docs[row + owner[first]], size[owner[first]])], ["key", "doc_id", "size"])
     return run
 
 
-def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        firsts = batch.column("first").to_pylist()
-        for low in range(0, len(firsts), 1000):
-            part = firsts[low:low + 1000]
-            count = [len(x) // 8 for x in part]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(b"".join(part), np.int64)),
-                 *(pa.array(np.repeat(batch.column(x).to_numpy()[low:low + 1000], count)) for x in ("doc_id", "n_shingles"))],
-                ["key", "doc_id", "size"])
+def _marks(doc_ids: np.ndarray) -> np.ndarray:
+    return (doc_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(MARKS)
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [keys[a:b].tobytes() for _, keys, offsets in ngram_sets(batch.column("text")) for a, b in zip(offsets, offsets[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "ngrams"])
+def _wanted_sets(mask: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All n-grams of the documents that the mask marks, and of the few that share a mark with one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(zlib.decompress(mask), np.uint8)
+        for batch in batches:
+            marks = _marks(batch.column("doc_id").to_numpy())
+            batch = batch.filter(pa.array(bits[marks >> np.uint64(3)] >> (marks & np.uint64(7)).astype(np.uint8) & 1 == 1))
+            sets = [keys[a:b].tobytes() for _, keys, offsets in ngram_sets(batch.column("text"))
+                    for a, b in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "ngrams"])
+    return run
+
+
+def marked(pairs: DataFrame) -> bytes:
+    """A compressed bit mask of fixed size that marks every document in a pair."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(MARKS // 8, np.uint8)
+        for batch in batches:
+            marks = _marks(np.concatenate([batch.column(x).to_numpy() for x in ("a", "b")]))
+            np.bitwise_or.at(bits, marks >> np.uint64(3), np.uint8(1) << (marks & np.uint64(7)).astype(np.uint8))
+        yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(bits.tobytes(), 1)])], ["bits"])
+
+    mask = np.zeros(MARKS // 8, np.uint8)
+    for row in pairs.select("a", "b").mapInArrow(run, "bits binary").toLocalIterator():
+        mask |= np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
+    return zlib.compress(mask.tobytes(), 1)
+
+
+def _possible(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs whose counts by block of columns leave room for the overlap that their sizes call for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 5000):
+                part = batch.slice(low, 5000)
+                left, right = (np.frombuffer(b"".join(part.column(x).to_pylist()), np.uint16).reshape(-1, COLUMN_BLOCKS)
+                               for x in ("left", "right"))
+                least = np.minimum(left, right)
+                room, sizes = least.sum(axis=1, dtype=np.int64), part.column("sizes").to_numpy()
+                open_ended = (least == 65535).any(axis=1)  # blocks that hold more than was counted
+                yield part.select(["a", "b"]).filter(pa.array(((100 + similarity) * room >= similarity * sizes) | open_ended))
+    return run
 
 
 def overlaps(left: list[bytes], right: list[bytes]) -> np.ndarray:
@@ -162,23 +209,27 @@ def link_near_duplicates(docs: DataFrame, folder: str, similarity: int = SIMILAR
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = stored(docs.mapInArrow(_sets(frequent_ngrams(docs, frequent), similarity), SETS), "sets")
+    sets = stored(docs.mapInArrow(_sets, SETS), "sets")
     # Equal sets: the first document stands for all.
     same = ["n_shingles", "low", "high"]
     groups = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     copies = stored(sets.select("doc_id", *same).join(groups.where("copies > 1"), same)
                     .where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")), "copies")
-    single = sets.join(copies, sets["doc_id"] == copies["a"], "left_anti")
 
     by_key = Window.partitionBy("key")
-    shared = stored(single.mapInArrow(_explode, "key long, doc_id long, size long")
-                    .withColumn("documents", F.count("*").over(by_key)).where("documents > 1").drop("documents"), "shared")
-    wanted = shared.select("doc_id").distinct()
-    full = stored(docs.join(wanted, "doc_id").mapInArrow(_full_sets, "doc_id long, ngrams binary"), "ngrams")
+    shared = stored(docs.mapInArrow(_first_ngrams(frequent_ngrams(docs, frequent), similarity), "key long, doc_id long, size long")
+                    .withColumn("documents", F.count("*").over(by_key)).where("documents > 1").drop("documents")
+                    .join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "shared")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
+        counts = [sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("counts").alias(side))
+                  for x, side in (("a", "left"), ("b", "right"))]
+        possible = stored(pairs.join(counts[0], "a").join(counts[1], "b")
+                          .select("a", "b", "left", "right", F.expr("size_a + size_b").alias("sizes"))
+                          .mapInArrow(_possible(similarity), "a long, b long"), f"possible-{name}")
+        full = docs.mapInArrow(_wanted_sets(marked(possible)), "doc_id long, ngrams binary")
         left, right = (full.select(F.col("doc_id").alias(x), F.col("ngrams").alias(side)) for x, side in (("a", "left"), ("b", "right")))
-        return stored(pairs.join(left, "a").join(right, "b").mapInArrow(_linked(similarity), "a long, b long"), name)
+        return stored(possible.join(left, "a").join(right, "b").mapInArrow(_linked(similarity), "a long, b long"), name)
 
     def fits(small: str, large: str) -> F.Column:
         return 100 * F.col(small) >= similarity * F.col(large)
