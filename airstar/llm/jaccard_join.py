@@ -7,6 +7,7 @@ transpose holds all overlaps.  Only few of its cells can reach the similarity:
   n-grams, in any common order.  Frequent n-grams come last in that order, so
   passages that many documents share don't bring those together.
 * Their sizes differ by a fifth at most.
+* The first n-gram that they share leaves room in both for the overlap needed.
 * With the n-grams dealt into blocks of columns, the smaller count of each block
   adds up to at least the overlap that the sizes call for.
 
@@ -114,9 +115,11 @@ def _first_ngrams(frequent: np.ndarray, similarity: int) -> Callable[[Iterator[p
                     late = frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
                 owner = np.repeat(np.arange(len(size)), size)
                 order = np.lexsort((keys, late, owner))
-                first = np.arange(len(keys)) - offsets[:-1][owner] < (size - -(-similarity * size // 100) + 1)[owner]
+                before = np.arange(len(keys)) - offsets[:-1][owner]
+                first = before < (size - -(-similarity * size // 100) + 1)[owner]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    keys[order][first].view(np.int64), docs[row + owner[first]], size[owner[first]])], ["key", "doc_id", "size"])
+                    keys[order][first].view(np.int64), docs[row + owner[first]], size[owner[first]], (size[owner] - before)[first])],
+                    ["key", "doc_id", "size", "room"])
     return run
 
 
@@ -217,7 +220,7 @@ def link_near_duplicates(docs: DataFrame, folder: str, similarity: int = SIMILAR
                     .where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")), "copies")
 
     by_key = Window.partitionBy("key")
-    shared = stored(docs.mapInArrow(_first_ngrams(frequent_ngrams(docs, frequent), similarity), "key long, doc_id long, size long")
+    shared = stored(docs.mapInArrow(_first_ngrams(frequent_ngrams(docs, frequent), similarity), "key long, doc_id long, size long, room long")
                     .withColumn("documents", F.count("*").over(by_key)).where("documents > 1").drop("documents")
                     .join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "shared")
 
@@ -231,21 +234,22 @@ def link_near_duplicates(docs: DataFrame, folder: str, similarity: int = SIMILAR
         left, right = (full.select(F.col("doc_id").alias(x), F.col("ngrams").alias(side)) for x, side in (("a", "left"), ("b", "right")))
         return stored(possible.join(left, "a").join(right, "b").mapInArrow(_linked(similarity), "a long, b long"), name)
 
-    def fits(small: str, large: str) -> F.Column:
-        return 100 * F.col(small) >= similarity * F.col(large)
+    def may_link(least: str, most: str, room: str, others_least: str, others_most: str, others_room: str) -> F.Column:
+        """Whether sizes and the room from a shared n-gram on allow the similarity."""
+        return ((100 * F.col(most) >= similarity * F.col(others_least)) & (100 * F.col(others_most) >= similarity * F.col(least))
+                & ((100 + similarity) * F.least(room, others_room) >= similarity * (F.col(least) + F.col(others_least))))
 
     links = copies
     grouped = shared.withColumn("component", F.col("doc_id"))
     for turn in range(ROUNDS):
         # One document of each component for each n-gram, next to those of about its size.
         alone = grouped.groupBy("key", "component").agg(F.min(F.struct(
-            F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "size")).alias("x")).select("key", "x.*")
+            F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "size", "room")).alias("x")).select("key", "x.*")
         sizes = by_key.orderBy("size", "order")
-        near = [F.struct(F.lag("doc_id").over(sizes).alias("b"), F.lag("size").over(sizes).alias("other")),
-                F.struct(F.first("doc_id").over(sizes).alias("b"), F.first("size").over(sizes).alias("other"))]
-        pairs = (alone.withColumn("near", F.array(*near)).select("doc_id", "size", F.explode("near").alias("x"))
-                 .where("x.b != doc_id")
-                 .where(fits("x.other", "size")).select(F.greatest("doc_id", "x.b").alias("a"), F.least("doc_id", "x.b").alias("b"))
+        near = [F.struct(*[pick(x).over(sizes).alias(x) for x in ("doc_id", "size", "room")]) for pick in (F.lag, F.first)]
+        pairs = (alone.withColumn("near", F.array(*near)).select("doc_id", "size", "room", F.explode("near").alias("x"))
+                 .where("x.doc_id != doc_id").where(may_link("size", "size", "room", "x.size", "x.size", "x.room"))
+                 .select(F.greatest("doc_id", "x.doc_id").alias("a"), F.least("doc_id", "x.doc_id").alias("b"))
                  .distinct())
         links = links.unionByName(verified(pairs, f"links-{turn}"))
         components = connected_components(links).checkpoint()
@@ -255,13 +259,17 @@ def link_near_duplicates(docs: DataFrame, folder: str, similarity: int = SIMILAR
         grouped = stored(grouped.join(several.select("key"), "key"), f"open-{turn}")
 
     # Every pair that is left: two components first, then their documents.
-    parts = grouped.select("key", "component").distinct()
-    others = parts.select("key", F.col("component").alias("other"))
-    across = parts.join(others, "key").where("component < other")
-    one = grouped.select("key", "component", F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
-    two = grouped.select("key", F.col("component").alias("other"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
-    pairs = (across.join(one, ["key", "component"]).join(two, ["key", "other"])
-             .where(fits("size_a", "size_b") & fits("size_b", "size_a")).select("a", "b").distinct())
+    parts = grouped.groupBy("key", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.max("room").alias("room"))
+    others = parts.select("key", *[F.col(x).alias(f"other_{x}") for x in ("component", "least", "most", "room")])
+    across = (parts.join(others, "key").where("component < other_component")
+              .where(may_link("least", "most", "room", "other_least", "other_most", "other_room"))
+              .select("key", "component", "other_component"))
+    one = grouped.select("key", "component", *[F.col(x).alias(f"{x}_a") for x in ("doc_id", "size", "room")])
+    two = grouped.select("key", F.col("component").alias("other_component"),
+                         *[F.col(x).alias(f"{x}_b") for x in ("doc_id", "size", "room")])
+    pairs = (across.join(one, ["key", "component"]).join(two, ["key", "other_component"])
+             .where(may_link("size_a", "size_a", "room_a", "size_b", "size_b", "room_b"))
+             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     components = connected_components(links.unionByName(verified(pairs, "links-last")))
     return (sets.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

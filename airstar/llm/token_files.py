@@ -167,7 +167,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return starts.repartition("file").select("name", "start").mapInArrow(run, READ)
+    count = max(files.count(), 1)  # a file is little to Spark but much to read, so tasks mustn't be joined
+    return starts.repartition(count, "file").select("name", "start").mapInArrow(run, READ)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
