@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Patterns end in \z, as $ also matches before a final line end.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Date, 'T' or one blank, time, then an optional 'Z' or +HH:MM / -HH:MM offset.
 TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-                     r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+                     r"(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_int(text: Column) -> Column:
@@ -43,13 +44,13 @@ def parse_timestamp(text: Column) -> Column:
     seconds of the day, offset), so no time zone is resolved per row.
     """
     day = _date_or_null(F.substring(text, 1, 10))
-    h = F.substring(text, 12, 2).cast("int")
-    mi = F.substring(text, 15, 2).cast("int")
-    sec = F.substring(text, 18, 2).cast("int")
+    h = F.substring(text, 12, 2).try_cast("int")
+    mi = F.substring(text, 15, 2).try_cast("int")
+    sec = F.substring(text, 18, 2).try_cast("int")
     zone = F.substring(text, 20, 6)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")))
+        sign * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")))
     seconds = (F.unix_date(day).cast("long") * 86400 + h * 3600 + mi * 60 + sec
                - offset_min * 60)
     ok = text.rlike(TIMESTAMP_PATTERN) & (h <= 23) & (mi <= 59) & (sec <= 59)

@@ -27,18 +27,18 @@ def polygon_cells(polygons: DataFrame, key: str,
     """
     box = bbox(F.col("rings"))
     with_box = polygons.select(key, *[v.alias(k) for k, v in box.items()])
-    cx = F.sequence(F.floor(F.col("min_lon") / cell).cast("int"),
-                    F.floor(F.col("max_lon") / cell).cast("int"))
-    cy = F.sequence(F.floor(F.col("min_lat") / cell).cast("int"),
-                    F.floor(F.col("max_lat") / cell).cast("int"))
+    cx = F.sequence(F.floor(F.col("min_lon") / cell),
+                    F.floor(F.col("max_lon") / cell))
+    cy = F.sequence(F.floor(F.col("min_lat") / cell),
+                    F.floor(F.col("max_lat") / cell))
     return (with_box.withColumn("cell_x", F.explode(cx))
             .withColumn("cell_y", F.explode(cy)))
 
 
 def _point_cells(points: DataFrame, cell: float) -> DataFrame:
     return points.withColumns({
-        "cell_x": F.floor(F.col("longitude") / cell).cast("int"),
-        "cell_y": F.floor(F.col("latitude") / cell).cast("int"),
+        "cell_x": F.floor(F.col("longitude") / cell),
+        "cell_y": F.floor(F.col("latitude") / cell),
     })
 
 

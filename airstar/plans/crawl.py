@@ -30,10 +30,8 @@ def parse_request_date(text: str) -> dt.date:
 
 
 def validated_range(start: str, end: str) -> tuple[dt.date, dt.date]:
-    lo, hi = parse_request_date(start), parse_request_date(end)
-    if hi < lo:
-        raise ValueError(f"end {end} is before start {start}")
-    return lo, hi
+    """Both ends as dates; a reversed range is valid and holds no day."""
+    return parse_request_date(start), parse_request_date(end)
 
 
 def write_ledger(spark: SparkSession, ledger: DataFrame, path: str) -> DataFrame:

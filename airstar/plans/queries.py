@@ -51,8 +51,8 @@ def locations_by_country(wh: Warehouse, year: int = 2024) -> DataFrame:
 
 
 def approx_locations_by_country(wh: Warehouse, year: int = 2024,
-                                rsd: float = 0.01) -> DataFrame:
-    """locations_by_country with a HyperLogLog++ distinct count.
+                                log_buckets: int = 14) -> DataFrame:
+    """locations_by_country with a distinct-count sketch, exact for small counts.
 
     Locations are first reduced to distinct (country, location) pairs per
     partition by the sketch's partial aggregation, so the shuffle is bounded
@@ -64,7 +64,7 @@ def approx_locations_by_country(wh: Warehouse, year: int = 2024,
     loc = wh.table("location").where(F.col("country") != "").select("location_id", "country")
     return (facts.join(t, "time_id").join(loc, "location_id")
             .groupBy("country")
-            .agg(F.approx_count_distinct("location_id", rsd).alias("n_locations")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("location_id", F.lit(log_buckets))).alias("n_locations")))
 
 
 def locations_by_city(wh: Warehouse, year: int = 2024, country: str = "Veloria") -> DataFrame:
@@ -219,7 +219,7 @@ def latest_reading_per_sensor(wh: Warehouse) -> DataFrame:
             .unionByName(temp.select("sensor_id", "time_id", "location_id")))
     # (time_id, lowest location_id) packed into one long: a hash aggregation.
     packed = (F.col("time_id").cast("long") * F.lit(1 << 32)
-              + (F.lit(0x7FFFFFFF) - F.col("location_id")).cast("long"))
+              + (F.lit(0x7FFFFFFF) - F.col("location_id").cast("long")))
     latest = (keys.groupBy("sensor_id").agg(F.max(packed).alias("k"))
               .select("sensor_id",
                       F.floor(F.col("k") / F.lit(1 << 32)).cast("int").alias("time_id"),
@@ -227,6 +227,8 @@ def latest_reading_per_sensor(wh: Warehouse) -> DataFrame:
                       .alias("location_id")))
     key = ["sensor_id", "time_id", "location_id"]
     t = wh.table("time").select("time_id", "timestamp")
+    # The latest keys stand on the right, where Spark can broadcast them if they are few.
+    conc, temp = (fact.join(latest, key, "left_semi") for fact in (conc, temp))
     return (latest.join(conc, key, "left").join(temp, key, "left").join(t, "time_id", "left")
             .select("sensor_id", "location_id", "time_id", "timestamp", "p_1", "p_2",
                     "temperature", "humidity", "pressure"))

@@ -16,6 +16,7 @@ re-running the job (or replaying files) over a loaded folder adds nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -33,7 +34,7 @@ from airstar.plans.loading import insert_if_absent
 from airstar.schemas import (CONCENTRATION, FACTS, LOAD_ORDER, TEMPERATURE,
                              WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS)
 from airstar.sources.landing import land_raw_files, write_landed
-from airstar.sources.tables import path_exists, write_marker
+from airstar.sources.tables import list_names, path_exists, write_marker
 
 ORPHAN_SCHEMA = T.StructType([
     T.StructField("fact", T.StringType()),
@@ -215,16 +216,19 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, places: DataFrame,
 
 def materialized_warehouse(spark: SparkSession, raw: DataFrame, places: DataFrame,
                            zones: DataFrame, root: str) -> Warehouse:
-    """The warehouse at ``root``, built first unless a finished build is there.
+    """A finished warehouse below ``root``, built first unless there is one.
 
-    A ``_BUILT`` marker is written only after all five tables are loaded, so an
-    interrupted build is simply rebuilt (loads are insert-if-absent).
+    Every build has a folder of its own and gets a ``_BUILT`` marker once all five
+    tables are loaded.  So an interrupted build is never used, and two builds at
+    the same time don't meet; both are complete, and later callers take the first
+    by name.
     """
-    marker = f"{root}/_BUILT"
-    if not path_exists(spark, marker):
-        build_warehouse(spark, raw, places, zones, root)
-        write_marker(spark, marker)
-    return Warehouse(spark, root)
+    built = [x for x in sorted(list_names(spark, root)) if path_exists(spark, f"{root}/{x}/_BUILT")]
+    if not built:
+        built = [uuid.uuid4().hex]
+        build_warehouse(spark, raw, places, zones, f"{root}/{built[0]}")
+        write_marker(spark, f"{root}/{built[0]}/_BUILT")
+    return Warehouse(spark, f"{root}/{built[0]}")
 
 
 __all__ = ["Warehouse", "build_warehouse", "ingest_landed", "materialized_warehouse",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airstar.functions.paths import file_day, file_sensor_id, folder_of_url, type_token
 
+SLICES_PER_DAY = 8   # tasks that share a day's files, and so about the files stored per day
 LANDED_COLUMNS = ["file_name", "folder", "day", "file_id", "run_id", "content"]
 
 
@@ -22,31 +23,23 @@ def newest_copy_order() -> F.Column:
     return F.struct("run_id", "fetched_at", "file_id")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (file sizes for a scan); no data is read."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def day_slice(slices: int = SLICES_PER_DAY) -> F.Column:
+    """Which slice of its day a file belongs to, by a hash of its name."""
+    return F.pmod(F.xxhash64("file_name"), F.lit(slices)).cast("int")
 
 
-def land_raw_files(raw: DataFrame, bytes_per_partition: int = 256 << 20) -> DataFrame:
+def land_raw_files(raw: DataFrame, slices: int = SLICES_PER_DAY) -> DataFrame:
     """One row per file_name with the newest copy's id, run and content.
 
-    The text moves through exactly one shuffle: range partitioning on
-    (day, file_name), with as many partitions as the input needs for about
-    ``bytes_per_partition`` each.  The window that keeps the newest copy is
-    partitioned by (day, file_name), which that shuffle already satisfies, so
-    there is no second exchange and no map-side sort of file text.  Each
-    partition holds a contiguous slice of days, so writing by day produces a
-    few evenly sized files per day, however large a day is.
+    The text is read once and moves through exactly one shuffle, by day and
+    slice of the day.  The window that keeps the newest copy has both among its
+    keys, so it needs no second exchange.  Writing by day thus produces at most
+    ``slices`` files per day, and a large day is shared by as many tasks.
     """
-    spark = raw.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = estimated_bytes(raw)
-    # An unknown size is reported as a huge default; then the floor is used.
-    n = floor if size >= 1 << 62 else int(max(floor, -(-size // bytes_per_partition)))
     keyed = raw.select("file_name", "file_id", "run_id", "fetched_at", "url", "content",
-                       file_day(F.col("file_name")).alias("day"))
-    spread = keyed.repartitionByRange(n, "day", "file_name")
-    newest = Window.partitionBy("day", "file_name").orderBy(
+                       file_day(F.col("file_name")).alias("day"), day_slice(slices).alias("slice"))
+    spread = keyed.repartition("day", "slice")
+    newest = Window.partitionBy("day", "slice", "file_name").orderBy(
         F.col("run_id").desc(), F.col("fetched_at").desc(), F.col("file_id").desc())
     return (spread.withColumn("_rank", F.row_number().over(newest))
             .where(F.col("_rank") == 1)

@@ -3,7 +3,8 @@
 NULL and '' must stay apart through a CSV round trip.  Spark writes an empty
 string as ``""`` and, by default, NULL as an empty field, which reads back as
 NULL for both.  Writing and reading with ``nullValue='\\N'`` keeps them apart.
-Values with commas or quotes are quoted; text is UTF-8.
+Values with commas, quotes or line breaks are quoted, blanks are kept, and a text
+that starts with a backslash gets a second one, so none looks like a NULL; text is UTF-8.
 """
 
 from __future__ import annotations
@@ -15,13 +16,28 @@ from pyspark.sql import types as T
 from airstar.sources.tables import path_exists
 
 NULL_TOKEN = "\\N"
-CSV_OPTIONS = {"header": "true", "nullValue": NULL_TOKEN, "encoding": "UTF-8",
+CSV_OPTIONS = {"header": "true", "nullValue": NULL_TOKEN, "encoding": "UTF-8", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to texts that start with a backslash."""
+    return df.withColumns({f.name: F.when(F.col(f.name).startswith("\\"), change(F.col(f.name))).otherwise(F.col(f.name))
+                           for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
+def _escaped(df: DataFrame) -> DataFrame:
+    return _texts(df, lambda x: F.concat(F.lit("\\"), x))
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    return _texts(df, lambda x: F.substring(x, 2, (1 << 31) - 1))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as comma CSV with a header, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _escaped(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -31,8 +47,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     their columns in any order, and Spark checks every file's header against
     the schema names.
     """
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
-            .option("enforceSchema", "false").schema(schema).csv(path))
+    stored = (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+              .option("enforceSchema", "false").schema(schema).csv(path))
+    return _unescaped(stored)
 
 
 def _file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -73,7 +90,7 @@ def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """
     parts = []
     for files in _file_headers(spark, path).values():
-        raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(files)
+        raw = _unescaped(spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(files))
         present = set(raw.columns)
         parts.append(raw.select(*[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType)
@@ -93,7 +110,7 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     if path_exists(spark, path):
         staged = read_csv(spark, path, schema).select(*keys)
         rows = df.join(staged, keys, "left_anti")
-    rows.write.mode("append").options(**CSV_OPTIONS).csv(path)
+    _escaped(rows).write.mode("append").options(**CSV_OPTIONS).csv(path)
 
 
 def bag_digest(df: DataFrame) -> str:
@@ -106,7 +123,7 @@ def bag_digest(df: DataFrame) -> str:
     row = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     agg = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(row).cast("decimal(20,0)")).alias("h1"),
-                 F.sum(F.crc32(row)).alias("h2"))
+                 F.sum(F.crc32(row).cast("decimal(20,0)")).alias("h2"))
     text = F.concat_ws(":", F.col("n").cast("string"), F.coalesce(F.col("h1"), F.lit(0))
                        .cast("string"), F.coalesce(F.col("h2"), F.lit(0)).cast("string"))
     return agg.select(F.sha2(text, 256)).first()[0]

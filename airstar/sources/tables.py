@@ -33,9 +33,11 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         fs = path.getFileSystem(conf)
         qualified = fs.makeQualified(path)
         digest.update(qualified.toString().encode())
-        for status in fs.listStatus(qualified):
-            digest.update(f"{status.getPath().getName()}:{status.getLen()}:"
-                          f"{status.getModificationTime()};".encode())
+        found, files = [], fs.listFiles(qualified, True)  # at any depth
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()};")
+        digest.update("".join(sorted(found)).encode())
     return digest.hexdigest()[:24]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.paths import file_day, folder_of_url
-from airstar.sources.landing import LANDED_COLUMNS, estimated_bytes, newest_copy_order
+from airstar.sources.landing import LANDED_COLUMNS, day_slice, newest_copy_order
 from airstar.sources.tables import path_exists
 from airstar.streaming.ingest import RAW_SCHEMA
 
@@ -45,10 +45,8 @@ def upsert_landed(spark: SparkSession, batch: DataFrame, table: str, staging: st
         merged = merged.withColumn("folder", folder_of_url(F.col("url")))
         merged.write.mode("overwrite").parquet(staging)
         staged = spark.read.parquet(staging)
-        n = int(max(1, -(-estimated_bytes(staged) // (256 << 20))))
-        # Range partitions on (day, file_name): a large day spreads over several
-        # tasks, and each task writes a contiguous slice of days.
-        (staged.repartitionByRange(n, "day", "file_name").write.mode("overwrite")
+        # A large day spreads over several tasks.
+        (staged.repartition("day", day_slice()).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
     finally:
         fresh.unpersist()
