@@ -242,12 +242,15 @@ def link_near_duplicates(docs: DataFrame, folder: str, similarity: int = SIMILAR
     links = copies
     grouped = shared.withColumn("component", F.col("doc_id"))
     for turn in range(ROUNDS):
-        # One document of each component for each n-gram, next to those of about its size.
+        # One document of each component for each n-gram, next to one of about its size and to the one with the
+        # most room: in a group of near copies that is the text they all come from, which is similar to most.
         alone = grouped.groupBy("key", "component").agg(F.min(F.struct(
             F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "size", "room")).alias("x")).select("key", "x.*")
-        sizes = by_key.orderBy("size", "order")
-        near = [F.struct(*[pick(x).over(sizes).alias(x) for x in ("doc_id", "size", "room")]) for pick in (F.lag, F.first)]
-        pairs = (alone.withColumn("near", F.array(*near)).select("doc_id", "size", "room", F.explode("near").alias("x"))
+        near = [F.struct(*[pick(x).over(rows).alias(x) for x in ("doc_id", "size", "room")]) for pick, rows in (
+            (F.lag, by_key.orderBy("size", "order")),
+            (F.first, Window.partitionBy("key", "scale").orderBy(F.desc("room"), "order")))]
+        pairs = (alone.withColumn("scale", F.floor(4 * F.log("size"))).withColumn("near", F.array(*near))
+                 .select("doc_id", "size", "room", F.explode("near").alias("x"))
                  .where("x.doc_id != doc_id").where(may_link("size", "size", "room", "x.size", "x.size", "x.room"))
                  .select(F.greatest("doc_id", "x.doc_id").alias("a"), F.least("doc_id", "x.doc_id").alias("b"))
                  .distinct())
