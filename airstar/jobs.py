@@ -145,6 +145,16 @@ def colocated_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.colocated_spread(warehouse_for(spark, data_dir))
 
 
+def particle_episodes(spark: SparkSession, data_dir: str, limit: float = 15.0) -> DataFrame:
+    """Stretches of hours in which a city's mean fine particles stay above ``limit``."""
+    return Q.particle_episodes(warehouse_for(spark, data_dir), limit)
+
+
+def sensor_vs_neighbours(spark: SparkSession, data_dir: str, radius: float = 50.0) -> DataFrame:
+    """Each particle sensor compared with the others within ``radius`` km, hour by hour."""
+    return Q.sensor_vs_neighbours(warehouse_for(spark, data_dir), radius)
+
+
 def approx_p2_quantiles_by_city(spark: SparkSession, data_dir: str,
                                 year: int = 2024) -> DataFrame:
     """Approximate median and 90th percentile of hourly fine particles per city."""
@@ -276,6 +286,18 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.row_counts()
 
 
+def reset_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse of its own, then drop its five tables and create them empty.
+
+    One row per table and column, with the table's row counts before and after.
+    """
+    wh = W.build_warehouse(spark, read_table(spark, data_dir, "raw_files"),
+                           read_table(spark, data_dir, "place_boundaries"),
+                           read_table(spark, data_dir, "timezone_boundaries"),
+                           work_dir(spark, "reset"))
+    return W.reset_star_schema(wh)
+
+
 # --- quality reports ----------------------------------------------------------------
 
 def _file_quality(spark: SparkSession, data_dir: str) -> DataFrame:

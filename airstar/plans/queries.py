@@ -249,6 +249,78 @@ def colocated_spread(wh: Warehouse) -> DataFrame:
             .withColumn("spread_p_2", F.col("max_p_2") - F.col("min_p_2")))
 
 
+def particle_episodes(wh: Warehouse, limit: float = 15.0) -> DataFrame:
+    """Unbroken stretches of hours in which a city's mean p_2 stays above ``limit``.
+
+    Facts are averaged per city and hour first, so the window only sees one row
+    per hour.  Within a run of consecutive hours, the hour's number minus its
+    rank is the same; an hour at or below the limit, or without values, ends it.
+    """
+    loc = wh.table("location").where("city != ''").select("location_id", "country", "city")
+    hours = (wh.table("concentration").where("p_2 is not null").join(loc, "location_id")
+             .groupBy("country", "city", "time_id").agg(F.avg("p_2").alias("p_2"))
+             .where(F.col("p_2") > limit))
+    rank = F.row_number().over(Window.partitionBy("country", "city").orderBy("time_id"))
+    episodes = (hours.withColumn("run", F.col("time_id") - rank)
+                .groupBy("country", "city", "run")
+                .agg(F.min("time_id").alias("time_id"), F.count(F.lit(1)).alias("n_hours"),
+                     F.avg("p_2").alias("mean_p_2"), F.max("p_2").alias("peak_p_2")))
+    start = wh.table("time").select("time_id", F.col("timestamp").alias("start"))
+    return episodes.join(start, "time_id").select("country", "city", "start", "n_hours",
+                                                  "mean_p_2", "peak_p_2")
+
+
+def locations_within(wh: Warehouse, radius: float) -> DataFrame:
+    """Pairs (location_id, near_id) at most ``radius`` km apart, each location with itself.
+
+    Locations are points in space, dealt into cubes as wide as the radius, and
+    only meet those of adjacent cubes; poles and the date line need no special care.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    loc = wh.table("location").select(
+        "location_id", "latitude", "longitude",
+        *[F.floor(EARTH_RADIUS_KM * value / radius).alias(axis) for axis, value in axes.items()])
+    around = loc.select(F.col("location_id").alias("near_id"), F.col("latitude").alias("near_lat"),
+                        F.col("longitude").alias("near_lon"), *axes)
+    for axis in axes:
+        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + i for i in (-1, 0, 1)])))
+    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("near_lat"),
+                            F.col("near_lon"), EARTH_RADIUS_KM)
+    return (loc.join(around, list(axes)).where(distance <= radius)
+            .select("location_id", "near_id"))
+
+
+def sensor_vs_neighbours(wh: Warehouse, radius: float = 50.0) -> DataFrame:
+    """Each sensor's mean p_2 beside that of the other sensors within ``radius`` km.
+
+    A fact's neighbours are all facts of the hour around it less the sensor's
+    own, so sums per location and hour are enough and facts aren't paired.
+    """
+    facts = (wh.table("concentration").where("p_2 is not null")
+             .select("location_id", "time_id", "sensor_id", "p_2"))
+    near = locations_within(wh, radius)
+
+    def around(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        """Sum and number of the values around each location."""
+        sums = (rows.groupBy("location_id", *keys)
+                .agg(F.sum("p_2").alias("p_2"), F.count(F.lit(1)).alias("n")))
+        return (sums.withColumnRenamed("location_id", "near_id").join(near, "near_id")
+                .groupBy("location_id", *keys)
+                .agg(F.sum("p_2").alias(f"{name}_p_2"), F.sum("n").alias(f"{name}_n")))
+
+    others = F.col("all_n") - F.col("own_n")
+    compared = others > 0
+    return (facts.join(around(facts, ["time_id"], "all"), ["location_id", "time_id"])
+            .join(around(facts, ["time_id", "sensor_id"], "own"),
+                  ["location_id", "time_id", "sensor_id"])
+            .groupBy("sensor_id")
+            .agg(F.count(F.lit(1)).alias("n_facts"), F.count_if(compared).alias("n_compared"),
+                 F.avg(F.when(compared, F.col("p_2"))).alias("mean_p_2"),
+                 F.avg(F.when(compared, (F.col("all_p_2") - F.col("own_p_2")) / others))
+                 .alias("mean_neighbours_p_2")))
+
+
 def approx_p2_quantiles_by_city(wh: Warehouse, year: int = 2024,
                                 accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of p_2 per (country, city) in a year.

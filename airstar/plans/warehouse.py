@@ -254,3 +254,20 @@ def create_star_schema(spark: SparkSession, root: str, drop: bool = False) -> Wa
         writer.parquet(wh.path(name))
     wh.register_views()
     return wh
+
+
+def reset_star_schema(wh: Warehouse) -> DataFrame:
+    """Replace the five tables by empty ones and describe what stands there now.
+
+    A missing table is created and counts as one without rows.  Everything else
+    below the warehouse's folder stays as it is.
+    """
+    dropped = {r["table_name"]: r["n_rows"] for r in wh.row_counts().collect()}
+    create_star_schema(wh.spark, wh.root, drop=True)
+    columns = wh.spark.createDataFrame(
+        [(name, field.name, position, field.dataType.simpleString(),
+          field.name in WAREHOUSE_KEYS[name], dropped[name])
+         for name in LOAD_ORDER for position, field in enumerate(wh.table(name).schema, 1)],
+        "table_name string, column_name string, position int, data_type string, "
+        "is_key boolean, n_dropped bigint")
+    return columns.join(wh.row_counts(), "table_name")

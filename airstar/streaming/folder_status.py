@@ -5,9 +5,10 @@ aggregation, keyed by (folder, url) and checkpointed in its state store, so it
 scales with the number of URLs and survives restarts.  In update mode each
 micro-batch emits only the URLs whose state changed; ``foreachBatch`` merges
 them into a URL table partitioned by folder (rewriting only touched folders)
-and refreshes the touched folders' status.  A folder once complete stays
-complete.  Duplicate log rows and arrival order do not matter, because both
-aggregates (max) are idempotent and order-free.
+and refreshes the touched folders' status.  A settled URL stays settled, but a
+complete folder becomes incomplete again when a new URL of it arrives unsettled.
+Duplicate log rows and arrival order do not matter, because both aggregates (max)
+are idempotent and order-free.
 """
 
 from __future__ import annotations
@@ -58,16 +59,7 @@ def merge_url_updates(spark: SparkSession, updates: DataFrame, root: str, epoch:
         merged.write.mode("overwrite").parquet(f"{stage}/urls")
         (spark.read.parquet(f"{stage}/urls").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("folder").parquet(urls_path))
-        fresh = _status(spark.read.parquet(urls_path).where(touched))
-        if path_exists(spark, status_path):
-            before = (spark.read.parquet(status_path).where(touched)
-                      .select("folder", F.col("complete").alias("was_complete")))
-            fresh = (fresh.join(before, "folder", "left")
-                     .withColumn("complete", F.col("complete")
-                                 | F.coalesce(F.col("was_complete"), F.lit(False)))
-                     .select(*STATUS_COLUMNS))
-        fresh.write.mode("overwrite").parquet(f"{stage}/status")
-        (spark.read.parquet(f"{stage}/status").write.mode("overwrite")
+        (_status(spark.read.parquet(urls_path).where(touched)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("folder")
          .parquet(status_path))
     finally:
