@@ -32,6 +32,7 @@ from airstar.session import checkpoint_root, work_dir
 from airstar.sources import jdbc as JDBC
 from airstar.sources import landing as L
 from airstar.sources import staged as S
+from airstar.sources.fetch import fetch_from_mirror
 from airstar.sources.landing import LANDED_COLUMNS
 from airstar.sources.tables import WAREHOUSE_INPUTS, fingerprint, read_table, table_path
 
@@ -420,6 +421,26 @@ def run_for_date_range(spark: SparkSession, data_dir: str, start: str = "2024-01
                                 t("timezone_boundaries"), start, end, work_dir(spark, "run"))
 
 
+def fetch_files_from_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, attempts and content of every manifest URL, downloaded once from a mirror."""
+    return fetch_from_mirror(build_download_manifest(spark, data_dir), read_table(spark, data_dir, "archive_mirror"),
+                             work_dir(spark, "downloads")).select(
+        "url", F.col("status").alias("http_status"), "attempts", "content")
+
+
+def ingest_archive(spark: SparkSession, data_dir: str, start: str = DEFAULT_RANGE[0],
+                   end: str = DEFAULT_RANGE[1]) -> DataFrame:
+    """Particle facts after a whole crawl: register, download, land, load, mark folders."""
+    def t(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
+    run_dir = work_dir(spark, "archive")
+    wh = Warehouse(spark, f"{run_dir}/warehouse")
+    C.ingest_archive(wh, t("listing_pages"), t("folder_ledger"),
+                     lambda manifest, path: fetch_from_mirror(manifest, t("archive_mirror"), path),
+                     t("place_boundaries"), t("timezone_boundaries"), start, end, run_dir)
+    return wh.table("concentration")
+
+
 # --- incremental loads, replay, exports ---------------------------------------------
 
 TARGET_LAST_RUN = 40
@@ -437,7 +458,8 @@ def _two_batch_warehouse(spark: SparkSession, data_dir: str,
 
 def merge_sensor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors of a later batch appended to a stored sensor table; stored rows win."""
-    return _two_batch_warehouse(spark, data_dir).table("sensor")
+    return INC.merge_sensors(spark, INC.split_by_run(read_table(spark, data_dir, "raw_files"), TARGET_LAST_RUN),
+                             work_dir(spark, "sensors"))
 
 
 def insert_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airstar.functions.paths import type_token
 from airstar.functions.timekeys import time_id
-from airstar.operators.readings import file_headers, read_sensor_csv
+from airstar.operators.readings import data_lines, file_headers, read_sensor_csv
 from airstar.sources.landing import newest_copy_order
 
 
@@ -36,32 +36,23 @@ def _copies(raw: DataFrame) -> DataFrame:
 def late_readings_report(raw: DataFrame) -> DataFrame:
     """Lines and new hours added by the latest copy of each re-downloaded file."""
     copies = _copies(raw)
-    firsts = copies.select("file_name", F.col("first.run_id").alias("run_id"),
-                           F.col("first.content").alias("content"))
-    lasts = copies.select("file_name", F.col("last.run_id").alias("run_id"),
-                          F.col("last.content").alias("content"))
-
-    def hours(copy: DataFrame) -> DataFrame:
-        # Hours holding at least one kept reading; counting kept lines per hour
-        # keeps the filter above the aggregation, so each line is parsed once.
-        lines = read_sensor_csv(copy, with_reason=True)
-        return (lines.groupBy("file_name", time_id(F.col("timestamp")).alias("time_id"))
-                .agg(F.count_if(F.col("reason").isNull()).alias("n_kept"))
-                .where(F.col("n_kept") > 0).select("file_name", "time_id"))
-
-    new_hours = (hours(lasts).join(hours(firsts), ["file_name", "time_id"], "left_anti")
+    both = copies.select("file_name", F.posexplode(F.array("first.content", "last.content"))
+                         .alias("is_last", "content"))
+    kept = F.col("reason").isNull()
+    new_hours = (read_sensor_csv(both, with_reason=True, keep=("is_last",))
+                 .groupBy("file_name", time_id(F.col("timestamp")).alias("time_id"))
+                 .agg(F.count_if(kept & (F.col("is_last") == 0)).alias("n_first"),
+                      F.count_if(kept & (F.col("is_last") == 1)).alias("n_last"))
+                 .where((F.col("n_first") == 0) & (F.col("n_last") > 0))
                  .groupBy("file_name").agg(F.count(F.lit(1)).alias("new_hours")))
-    first_lines = file_headers(firsts).select("file_name", F.col("n_data_lines").alias("fl"))
-    last_lines = file_headers(lasts).select("file_name", F.col("n_data_lines").alias("ll"))
-    return (copies.join(first_lines, "file_name").join(last_lines, "file_name")
-            .join(new_hours, "file_name", "left")
-            .select("file_name",
-                    F.col("first.run_id").alias("first_run"),
-                    F.col("last.run_id").alias("last_run"),
-                    F.col("fl").alias("first_lines"), F.col("ll").alias("last_lines"),
-                    (F.col("ll") - F.col("fl")).alias("added_lines"),
-                    F.coalesce(F.col("new_hours"), F.lit(0)).cast("long").alias("new_hours"),
-                    (F.col("first.content") == F.col("last.content")).alias("identical")))
+    files = copies.select("file_name", F.col("first.run_id").alias("first_run"), F.col("last.run_id").alias("last_run"),
+                          data_lines(F.col("first.content")).alias("first_lines"),
+                          data_lines(F.col("last.content")).alias("last_lines"),
+                          (F.col("first.content") == F.col("last.content")).alias("identical"))
+    return (files.join(new_hours, "file_name", "left")
+            .select("file_name", "first_run", "last_run", "first_lines", "last_lines",
+                    (F.col("last_lines") - F.col("first_lines")).alias("added_lines"),
+                    F.coalesce("new_hours", F.lit(0).cast("long")).alias("new_hours"), "identical"))
 
 
 def location_coordinate_conflicts(readings: DataFrame) -> DataFrame:

@@ -52,14 +52,17 @@ def _missing(names: Column) -> Column:
     return F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), names)
 
 
+def data_lines(content: Column) -> Column:
+    """Number of non-empty lines below the header."""
+    return F.greatest(F.size(_lines(content)) - 1, F.lit(0)).cast("long")
+
+
 def file_headers(landed: DataFrame) -> DataFrame:
     """Per landed file: header names, missing required columns, validity, data lines."""
-    lines = _lines(F.col("content"))
     return (landed.withColumn("_names", _header_names(F.col("content")))
             .withColumn("missing", _missing(F.col("_names")))
             .withColumn("valid", F.size("missing") == 0)
-            .withColumn("_n_lines", F.size(lines))
-            .withColumn("n_data_lines", F.greatest(F.col("_n_lines") - 1, F.lit(0)).cast("long")))
+            .withColumn("n_data_lines", data_lines(F.col("content"))))
 
 
 def validate_headers(landed: DataFrame) -> DataFrame:
@@ -79,19 +82,20 @@ def invalid_files(landed: DataFrame) -> DataFrame:
                     "missing"))
 
 
-def read_sensor_csv(landed: DataFrame, with_reason: bool = False) -> DataFrame:
+def read_sensor_csv(landed: DataFrame, with_reason: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed reading per data line of every valid file, bound by header name.
 
     ``line_no`` counts the file's non-empty data lines from 1.  ``measures``
     lists which of P1, P2, temperature, humidity, pressure the header has;
     measures the header lacks are NULL.  With ``with_reason`` a ``reason``
-    column (NULL for a kept reading) is computed in the same projection.
+    column (NULL for a kept reading) is computed in the same projection.  Columns
+    named in ``keep`` are carried over from the file to its readings.
 
     Validity is decided from the header alone, the text is split into lines
     once per file, and ``posexplode_outer`` is used so no size filter is
     inferred that would split it again.
     """
-    checked = landed.select("file_name", "content",
+    checked = landed.select("file_name", "content", *keep,
                             _header_names(F.col("content")).alias("_names"))
     files = checked.where(F.size(_missing(F.col("_names"))) == 0)
     names = F.col("_names")
@@ -99,12 +103,12 @@ def read_sensor_csv(landed: DataFrame, with_reason: bool = False) -> DataFrame:
     present = F.array(*[F.lit(m) for m in MEASURES])
     lines = _lines(F.col("content"))
     files = files.select(
-        "file_name",
+        "file_name", *keep,
         F.filter(present, lambda m: F.array_contains(names, m)).alias("measures"),
         F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("_data"),
         *[(F.array_position(names, c).cast("int") - 1).alias(f"_i_{c}") for c in wanted],
     )
-    exploded = (files.select("file_name", "measures", *[f"_i_{c}" for c in wanted],
+    exploded = (files.select("file_name", "measures", *keep, *[f"_i_{c}" for c in wanted],
                              F.posexplode_outer("_data").alias("_pos", "_line"))
                 .where(F.col("_line").isNotNull()))
     vals = F.split(F.col("_line"), ";")
@@ -124,7 +128,7 @@ def read_sensor_csv(landed: DataFrame, with_reason: bool = False) -> DataFrame:
         "measures": F.col("measures"),
         **{MEASURE_COLUMNS[m]: parse_double(field(m)) for m in MEASURES},
     }
-    out = exploded.select(*[c.alias(n) for n, c in parsed.items()])
+    out = exploded.select(*[c.alias(n) for n, c in parsed.items()], *keep)
     if with_reason:
         out = out.withColumn("reason", rejection_reason(out))
     return out

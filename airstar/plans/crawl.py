@@ -9,11 +9,13 @@ the manifests of folders that became processed are discarded.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airstar.functions.paths import base_name
 from airstar.operators.archive import (build_download_manifest, discover_folders,
                                        folder_completion, mark_processed, pending_folders,
                                        register_new_folders)
@@ -119,3 +121,35 @@ def run_for_date_range(spark: SparkSession, pages: DataFrame, ledger: DataFrame,
                     F.coalesce(F.col("n_listed"), zero).alias("n_listed"),
                     F.coalesce(F.col("n_landed"), zero).alias("n_landed"),
                     F.coalesce(F.col("n_valid"), zero).alias("n_valid")))
+
+
+def downloaded_files(results: DataFrame, run_id: int) -> DataFrame:
+    """Readable downloads as raw files, named by the last part of their URL.
+
+    If two URLs share that name, the higher one counts.
+    """
+    readable = results.where(F.col("content").isNotNull())
+    chosen = readable.groupBy(base_name(F.col("url")).alias("file_name")).agg(F.max("url").alias("url"))
+    return readable.join(chosen, "url").select(
+        F.xxhash64("url").alias("file_id"), "file_name", "url", F.lit(run_id).cast("long").alias("run_id"),
+        F.localtimestamp().alias("fetched_at"), "content")
+
+
+def ingest_archive(wh: Warehouse, pages: DataFrame, ledger: DataFrame, fetch: Callable[[DataFrame, str], DataFrame],
+                   places: DataFrame, zones: DataFrame, start: str, end: str, run_dir: str) -> DataFrame:
+    """Crawl the archive into ``wh``; returns the ledger as it stands afterwards.
+
+    ``fetch`` takes the manifest and a path, and stores one result per URL there.
+    Folders whose listed files were all delivered or don't exist (200 or 404) are
+    marked processed, after loading; the others are fetched again by the next
+    crawl, which gets the returned ledger.  Stored rows never change.
+    """
+    spark = wh.spark
+    registered = register_folders(spark, pages, ledger, *validated_range(start, end), f"{run_dir}/ledger_registered")
+    manifest = write_manifest(build_download_manifest(pending_folders(registered), pages), f"{run_dir}/manifest")
+    results = fetch(manifest, f"{run_dir}/downloads")
+    run = wh.next_batch_id()
+    build_warehouse(spark, downloaded_files(results, run), places, zones, wh.root, batch_id=run)
+    answers = manifest.join(results, "url").select(
+        "folder", "url", F.col("status").alias("http_status"), F.lit(run).alias("run_id"))
+    return write_ledger(spark, mark_processed(registered, folder_completion(answers)), f"{run_dir}/ledger")

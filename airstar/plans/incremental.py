@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airstar.operators.dimensions import sensor_dimension
+from airstar.operators.readings import read_sensor_csv
+from airstar.plans.loading import insert_if_absent, read_stored
 from airstar.plans.warehouse import Warehouse, build_warehouse
-from airstar.schemas import LOAD_ORDER
-from airstar.sources.tables import list_names
+from airstar.schemas import LOAD_ORDER, SENSOR
+from airstar.sources.landing import land_raw_files
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("n_before", T.LongType())])
@@ -36,6 +39,14 @@ def split_by_run(raw: DataFrame, last_run_of_target: int) -> list[DataFrame]:
             raw.where(F.col("run_id") > last_run_of_target)]
 
 
+def merge_sensors(spark: SparkSession, batches: list[DataFrame], path: str) -> DataFrame:
+    """The sensor table at ``path`` after adding each raw batch's new sensors; stored ones stay."""
+    for raw in batches:
+        insert_if_absent(spark, sensor_dimension(read_sensor_csv(land_raw_files(raw))), path, ["sensor_id"],
+                         schema=SENSOR)
+    return read_stored(spark, path, SENSOR)
+
+
 def replay(wh: Warehouse, raw: DataFrame, places: DataFrame, zones: DataFrame) -> DataFrame:
     """Reload all retained files with fresh progress state; report rows added.
 
@@ -46,10 +57,7 @@ def replay(wh: Warehouse, raw: DataFrame, places: DataFrame, zones: DataFrame) -
     spark = wh.spark
     before = spark.createDataFrame(
         [(r["table_name"], r["n_rows"]) for r in wh.row_counts().collect()], COUNT_SCHEMA)
-    used = [int(n.split("=", 1)[1]) for n in list_names(spark, f"{wh.root}/staging")
-            if n.startswith("batch_id=")]
-    next_id = max(used, default=-1) + 1
-    build_warehouse(spark, raw, places, zones, wh.root, batch_id=next_id)
+    build_warehouse(spark, raw, places, zones, wh.root, batch_id=wh.next_batch_id())
     after = wh.row_counts()
     return (after.join(before, "table_name")
             .select("table_name", (F.col("n_rows") - F.col("n_before")).alias("n_inserted"),

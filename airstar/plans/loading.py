@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airstar.functions.timekeys import day_id
+from airstar.sources.landing import SLICES_PER_DAY
 from airstar.sources.tables import path_exists
 
 
@@ -30,6 +31,15 @@ def read_stored(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def touched_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the days that the batch has rows for; other partitions aren't read.
+
+    The list of days is bounded by the calendar, not by the number of rows.
+    """
+    days = [row["day_id"] for row in batch.select("day_id").distinct().collect()]
+    return stored.where(F.col("day_id").isin(days))
+
+
 def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
                      partition_by: str | None = None,
                      schema: T.StructType | None = None) -> None:
@@ -48,16 +58,14 @@ def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: lis
     if stored is not None:
         stored_keys = stored
         if partition_by == "day_id":
-            bounds = batch.agg(F.min("day_id").alias("lo"), F.max("day_id").alias("hi")).first()
-            if bounds is None or bounds["lo"] is None:
-                return
-            stored_keys = stored.where(F.col("day_id").between(bounds["lo"], bounds["hi"]))
+            stored_keys = touched_days(stored, batch)
         join_keys = keys + (["day_id"] if partition_by == "day_id" else [])
         new_rows = batch.join(stored_keys.select(*join_keys), join_keys, "left_anti")
     if partition_by:
-        # Range partitioning on (day, key) keeps each day in few, evenly sized
-        # files even when one location holds a large share of the rows.
-        (new_rows.repartitionByRange(partition_by, *keys).write.mode("append")
+        # Slices by a hash of the whole key keep each day in few, evenly sized files
+        # even when one location holds a large share of the rows.
+        part = F.pmod(F.xxhash64(*keys), F.lit(SLICES_PER_DAY))
+        (new_rows.repartition(F.col(partition_by), part).write.mode("append")
          .partitionBy(partition_by).parquet(path))
     else:
         new_rows.write.mode("append").parquet(path)

@@ -85,6 +85,12 @@ class Warehouse:
     def landed_dir(self, batch_id: int = 0) -> str:
         return f"{self.root}/landed/batch_id={batch_id}"
 
+    def next_batch_id(self) -> int:
+        """One more than the highest batch that was ever staged here."""
+        used = [int(n.split("=", 1)[1]) for n in list_names(self.spark, f"{self.root}/staging")
+                if n.startswith("batch_id=")]
+        return max(used, default=-1) + 1
+
     def staged(self, name: str, batch_id: int | None = 0) -> DataFrame:
         """A staged intermediate of one batch, or of all batches with ``batch_id=None``."""
         if batch_id is None:
