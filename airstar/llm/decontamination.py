@@ -1,11 +1,10 @@
 """Finding benchmark items in documents, also when they were edited.
 
-Words that an item and a document share in a row show where in the document the
-item may begin; a window of the item's size is cut there.  The CGK embedding, a
-random walk that moves on or stays by the character it reads, turns the edit
-distance between window and item into a Hamming distance.  Sampled characters of
-several walks then serve as locality-sensitive keys, and pairs that agree in one
-of them have their edit distance computed exactly.
+A copy of an item keeps many short runs of its bytes, however its edits are
+spread over its words.  Runs that an item and a document share are counted by how
+far into the document they put the item's beginning; where enough of them agree,
+the edit distance between the item and that part of the document is computed
+exactly.
 """
 
 from __future__ import annotations
@@ -18,48 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.llm.texts import blocks, document_texts, lower_ascii, prefix_sums, run_hash, word_bounds, word_units
+from airstar.llm.texts import blocks, byte_units, document_texts, lower_ascii, prefix_sums, run_hash
 from airstar.sources.tables import read_table
 
 EDITS = 0.2              # edits allowed, as a share of the item's bytes
-SEED_WORDS = 3           # words in a row that place a window; shorter items use all of theirs
-WALKS, KEYS, SAMPLED = 16, 32, 10   # 99 of 100 items are found with an eighth of their bytes edited
-BLOCK_BYTES = 4 << 20    # benchmark text that one pass over the documents looks for
+SEED_BYTES = 6           # bytes in a row that place an item
+SEED_SHARE = 9           # a copy must keep a seed for so many of an item's bytes beyond the first 48
+SHORT, SHORT_SEED = 64, 4   # below so many bytes, seeds are so short that allowed edits can't break too many
+SPREAD = 32              # bytes by which the seeds of one copy may disagree on its beginning
+HITS = 1 << 20           # seeds found that are held at once
+PAIRS, WAITING = 2048, 1 << 15   # edit distances computed side by side, and pairs sorted by size for it
+BLOCK_BYTES = 1 << 18    # benchmark text that one pass over the documents looks for
 MATCHES = "doc_id long, item_id long, start long, until long, edits long"
 
 
-def cgk_embedding(texts: list[bytes], walk: int) -> np.ndarray:
-    """A row of 3 n bytes for each text of up to n bytes; beyond their ends texts read as zero."""
-    longest = max(map(len, texts))
-    padded = np.zeros((len(texts), longest + 1), np.uint8)
-    for row, text in enumerate(texts):
-        padded[row, :len(text)] = np.frombuffer(text, np.uint8)
-    moves = np.random.default_rng([walk, 77]).integers(0, 2, (3 * longest, 256), dtype=np.int64)
-    place, rows = np.zeros(len(texts), np.int64), np.arange(len(texts))
-    out = np.zeros((len(texts), 3 * longest), np.uint8)
-    for step in range(3 * longest):
-        read = padded[rows, place]
-        out[:, step] = read
-        place = np.minimum(place + moves[step, read], longest)
-    return out
-
-
-def share_a_key(windows: list[bytes], items: list[bytes]) -> np.ndarray:
-    """Whether each window agrees with its item in all sampled places of some key."""
-    found = np.zeros(len(windows), bool)
-    for low in range(0, len(windows), 1024):
-        part = slice(low, low + 1024)
-        sizes = np.array([3 * len(x) for x in items[part]])
-        for walk in range(WALKS):
-            both = cgk_embedding(windows[part] + items[part], walk)
-            equal = both[:len(sizes)] == both[len(sizes):]
-            shares = np.random.default_rng([walk, 99]).random((KEYS, SAMPLED))
-            for places in shares:
-                at = (places[None, :] * sizes[:, None]).astype(np.int64)
-                found[part] |= np.take_along_axis(equal, at, axis=1).all(axis=1)
-    return found
-
-
 def nearest_match(item: bytes, text: bytes) -> tuple[int, int]:
     """Least number of edits between an item and any part of a text, and where that part ends.
 
@@ -82,78 +53,158 @@ def nearest_match(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def least_edits(items: list[bytes], texts: list[bytes]) -> np.ndarray:
+    """Least number of edits between each item and any part of its text.
+
+    As ``nearest_match``, for many pairs side by side and 64 rows of the table in a word.
+    """
+    sizes = np.array([len(x) for x in items])
+    words, longest = int(sizes.max() + 63) // 64, max(map(len, texts))
+    number: dict[bytes, int] = {}
+    which = np.array([number.setdefault(x, len(number)) for x in items])
+    places = np.zeros((words, len(number) * 257), np.uint64)
+    for item, row in number.items():
+        at = np.arange(len(item))
+        np.bitwise_or.at(places, (at >> 6, row * 257 + np.frombuffer(item, np.uint8).astype(np.int64)), np.uint64(1) << (at & 63).astype(np.uint64))
+    read = np.full((longest, len(texts)), 256, np.int64)  # 256: behind the end, equal to nothing
+    for row, text in enumerate(texts):
+        read[:len(text), row] = np.frombuffer(text, np.uint8)
+    read += which * 257
+    one, last = np.uint64(1), np.uint64(63)
+    up, down = np.full((words, len(items)), ~np.uint64(0)), np.zeros((words, len(items)), np.uint64)
+    bottom, shift = (sizes - 1) >> 6, ((sizes - 1) & 63).astype(np.uint64)
+    ends = [np.flatnonzero(bottom == w) for w in range(words)]
+    edits, best = sizes.copy(), sizes.copy()
+    for codes in read:
+        more = less = np.zeros(len(items), np.uint64)
+        for w in range(words):
+            same, u, d = places[w].take(codes), up[w], down[w]
+            either = same | d
+            same |= less
+            level = (((same & u) + u) ^ u) | same
+            right, left = d | ~(level | u), u & level
+            rows = ends[w]
+            if len(rows):
+                edits[rows] += ((right[rows] >> shift[rows] & one).astype(np.int64)
+                                - (left[rows] >> shift[rows] & one).astype(np.int64))
+            right, left, more, less = right << one | more, left << one | less, right >> last, left >> last
+            up[w], down[w] = left | ~(either | right), right & either
+        np.minimum(best, edits, out=best)
+    return best
+
+
 class Benchmark:
-    """Items in lower case with the words that place them."""
+    """Items in lower case with the seeds that place them."""
 
     def __init__(self, rows: list[tuple[int | None, str]], edits: float):
         self.ids = [i for i, _ in rows]
         self.items = [lower_ascii(np.frombuffer(x.encode(), np.uint8)).tobytes() for _, x in rows]
+        self.sizes = np.array([len(x) for x in self.items], np.int64)
         self.edits = edits
-        self.seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        found: dict[int, list[tuple[np.ndarray, int, np.ndarray]]] = {}
+        self.least = np.ones(len(rows), np.int64)
+        self.seeds: dict[int, tuple[np.ndarray, ...]] = {}
+        found: dict[int, list[tuple[np.ndarray, int]]] = {}
         for number, item in enumerate(self.items):
-            data = np.frombuffer(item, np.uint8)
-            whole = np.array([0, len(data)])
-            starts, _, _ = word_bounds(data, whole)
-            if len(starts):
-                size = min(SEED_WORDS, len(starts))
-                found.setdefault(size, []).append((self.keys(word_units(data, whole)[0], size), number, starts))
+            if item.strip(b" \t\n\v\f\r"):
+                size, self.least[number] = self.seed_size(len(item))
+                found.setdefault(size, []).append((self.keys(np.frombuffer(item, np.uint8), size), number))
         for size, parts in found.items():
-            keys = np.concatenate([k for k, _, _ in parts])
-            numbers = np.repeat([n for _, n, _ in parts], [len(k) for k, _, _ in parts])
-            places = np.concatenate([s[:len(k)] for k, _, s in parts])
+            keys = np.concatenate([k for k, _ in parts])
+            numbers = np.repeat([n for _, n in parts], [len(k) for k, _ in parts])
+            places = np.concatenate([np.arange(len(k)) for k, _ in parts])
             order = np.argsort(keys, kind="stable")
-            self.seeds[size] = keys[order], numbers[order], places[order]
+            keys, first = np.unique(keys[order], return_index=True)
+            known = np.zeros(1 << 20, bool)
+            known[keys >> np.uint64(44)] = True
+            self.seeds[size] = keys, np.append(first, len(order)), numbers[order], places[order], known
+
+    def seed_size(self, length: int) -> tuple[int, int]:
+        """Bytes in a seed of an item, and how many seeds a copy must keep."""
+        if length >= SHORT:
+            return SEED_BYTES, (length - 48) // SEED_SHARE
+        # Each edit breaks as many seeds as a seed has bytes.
+        edits = int(self.edits * length)
+        size = max(min(SHORT_SEED, length // (edits + 1)), 1)
+        return size, max(length - size + 1 - size * edits, 1)
 
     @staticmethod
-    def keys(words: np.ndarray, size: int) -> np.ndarray:
-        starts = np.arange(max(len(words) - size + 1, 0))
-        return run_hash(prefix_sums(words), starts, starts + size)
+    def keys(data: np.ndarray, size: int) -> np.ndarray:
+        starts = np.arange(max(len(data) - size + 1, 0))
+        return run_hash(prefix_sums(byte_units(data, starts)[0]), starts, starts + size)
 
     def windows(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Document, item and first byte of every place where shared words put an item."""
-        words, bounds = word_units(data, offsets)
-        starts, _, _ = word_bounds(data, offsets)
-        for size, (keys, numbers, places) in self.seeds.items():
-            own = self.keys(words, size)
-            low = np.searchsorted(keys, own)
-            hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
-            document = np.searchsorted(bounds, hit, "right") - 1
-            inside = hit + size <= bounds[document + 1]
-            hit, document = hit[inside], document[inside]
-            low, high = low[hit], np.searchsorted(keys, own[hit], "right")
-            count = high - low
-            seed = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
-            document, at = np.repeat(document, count), np.repeat(starts[hit], count) - places[seed]
-            # Seeds of one copy agree on its start but for edits between them.
-            rough = np.column_stack([document, numbers[seed], at >> 4])
-            _, first = np.unique(rough, axis=0, return_index=True)
-            yield document[first], numbers[seed][first], at[first]
+        """Document, item and about the first byte of every place where enough seeds put an item."""
+        for size, (keys, firsts, numbers, places, known) in self.seeds.items():
+            own = self.keys(data, size)
+            hit = np.flatnonzero(known[own >> np.uint64(44)])
+            key = np.minimum(np.searchsorted(keys, own[hit]), len(keys) - 1)
+            equal = keys[key] == own[hit]
+            hit, key = hit[equal], key[equal]
+            document = np.searchsorted(offsets, hit, "right") - 1
+            inside = hit + size <= offsets[document + 1]
+            hit, key, document = hit[inside], key[inside], document[inside]
+            low, count = firsts[key], firsts[key + 1] - firsts[key]
+            total = np.cumsum(count)
+            cuts = np.unique(np.searchsorted(total, np.arange(0, total[-1] + HITS, HITS), "right")) if len(hit) else []
+
+            def placed(first: int, until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+                part = slice(first, until)
+                n = count[part]
+                seed = np.arange(n.sum()) + np.repeat(low[part] - (np.cumsum(n) - n), n)
+                item, at = numbers[seed], np.repeat(hit[part], n) - places[seed]
+                return np.repeat(document[part], n), item, at, (at // SPREAD + item * 40503) & (1 << 20) - 1
+
+            # Counters that several places share can only be too high.
+            counted = np.zeros(1 << 20, np.int32)
+            for first, until in zip(cuts[:-1], cuts[1:]):
+                counted += np.bincount(placed(first, until)[3], minlength=len(counted)).astype(np.int32)
+            pairs = counted + np.roll(counted, -1)
+            pairs = np.maximum(pairs, np.roll(pairs, 1))
+            kept = [np.zeros((3, 0), np.int64)]
+            for first, until in zip(cuts[:-1], cuts[1:]):
+                *rows, place = placed(first, until)
+                kept.append(np.stack(rows)[:, pairs[place] >= self.least[rows[1]]])
+            documents, items, at = np.concatenate(kept, axis=1)
+            order = np.lexsort((at, items, documents))
+            documents, items, at = documents[order], items[order], at[order]
+            far = np.arange(len(at)) + self.least[items] - 1
+            last = np.minimum(far, len(at) - 1)
+            enough = (far < len(at)) & (documents[last] == documents) & (items[last] == items) & (at[last] - at <= SPREAD)
+            documents, items, at = documents[enough], items[enough], at[enough]
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(documents) != 0) | (np.diff(items) != 0) | (np.diff(at // SPREAD) != 0)
+            yield documents[new], items[new], at[new]
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item number, start, end (bytes, about) and edits of the best match of each item in a text."""
+        waiting: list[tuple[int, int, int, bytes]] = []
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for row, data, offsets in blocks(texts):
             data = lower_ascii(data)
             for documents, numbers, at in self.windows(data, offsets):
-                pairs = list(zip(documents.tolist(), numbers.tolist(), at.tolist()))
-                cuts = [data[max(a, offsets[d]):min(max(a, offsets[d]) + len(self.items[n]), offsets[d + 1])].tobytes()
-                        for d, n, a in pairs]
-                if not pairs:
-                    continue
-                best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                near = share_a_key(cuts, [self.items[n] for _, n, _ in pairs])
-                for (d, n, a), close in zip(pairs, near.tolist()):
-                    if not close or best.get((d, n), (1,))[0] == 0:
-                        continue
-                    item, slack = self.items[n], int(self.edits * len(self.items[n])) + 16
-                    low, high = max(a - slack, int(offsets[d])), min(a + len(item) + slack, int(offsets[d + 1]))
-                    edits, end = nearest_match(item, data[low:high].tobytes())
-                    if edits <= self.edits * len(item):
-                        end += low - int(offsets[d])
-                        found = edits, max(end - len(item), 0), end
-                        best[d, n] = min(best.get((d, n), found), found)
-                for (d, n), (edits, start, end) in best.items():
-                    yield row + d, n, start, end, edits
+                allowed = (self.edits * self.sizes[numbers]).astype(np.int64)
+                low = np.maximum(at - allowed, offsets[documents])
+                high = np.minimum(at + self.sizes[numbers] + allowed + SPREAD, offsets[documents + 1])
+                for d, n, a, b in zip(documents.tolist(), numbers.tolist(), low.tolist(), high.tolist()):
+                    waiting.append((n, row + d, a - int(offsets[d]), data[a:b].tobytes()))
+                    if len(waiting) == WAITING:
+                        self.compare(waiting, best)
+                        waiting = []
+        self.compare(waiting, best)
+        for (d, n), (edits, start, end) in best.items():
+            yield d, n, start, end, edits
+
+    def compare(self, pairs: list[tuple[int, int, int, bytes]], best: dict[tuple[int, int], tuple[int, int, int]]) -> None:
+        """Puts the matches among pairs of an item and a part of a row (number, row, first byte, bytes) into ``best``."""
+        pairs = sorted(pairs, key=lambda x: len(self.items[x[0]]))
+        for first in range(0, len(pairs), PAIRS):
+            part = pairs[first:first + PAIRS]
+            edits = least_edits([self.items[n] for n, *_ in part], [x for *_, x in part])
+            for k in np.flatnonzero(edits <= self.edits * self.sizes[[n for n, *_ in part]]).tolist():
+                n, row, low, text = part[k]
+                least, end = nearest_match(self.items[n], text)
+                found = least, max(low + end - len(self.items[n]), 0), low + end
+                best[row, n] = min(best.get((row, n), found), found)
 
 
 def _search(items: list[tuple[int | None, str]], edits: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,6 +1,9 @@
 import random
 
-from airstar.llm.decontamination import find_benchmark_items, nearest_match, share_a_key
+import pyarrow as pa
+import pytest
+
+from airstar.llm.decontamination import EDITS, Benchmark, find_benchmark_items, least_edits, nearest_match
 
 
 def edited(rng, text, share):
@@ -36,12 +39,33 @@ def test_edit_distance_equals_the_plain_table():
         assert nearest_match(item, text) == plain_nearest(item, text)
 
 
-def test_recall_of_the_keys():
+def test_edit_distances_side_by_side():
+    rng = random.Random(6)
+    pairs = [["".join(rng.choice("abc") for _ in range(rng.randrange(low, n))).encode() for low, n in ((1, 200), (0, 300))]
+             for _ in range(200)]
+    assert least_edits(*map(list, zip(*pairs))).tolist() == [nearest_match(*x)[0] for x in pairs]
+
+
+def found_in(texts, items):
+    return {(row, item) for row, item, *_ in Benchmark(list(enumerate(items)), EDITS).search(pa.array(texts))}
+
+
+@pytest.mark.parametrize("share", [0.05, 0.08, 0.1, 0.15, EDITS])
+def test_recall_of_the_whole_search(share):
     rng = random.Random(2)
-    items = [sentence(rng, 35).encode() for _ in range(150)]
-    near = [edited(rng, x.decode(), 0.08).encode() for x in items]
-    assert share_a_key(near, items).mean() >= 0.95
-    assert share_a_key(items[1:] + items[:1], items).mean() < 0.2
+    items = [sentence(rng, 35) for _ in range(150)]
+    texts = [f"{sentence(rng, 40)} {edited(rng, x, share)} {sentence(rng, 40)}" for x in items]
+    near = {(i, i) for i, x in enumerate(items) if nearest_match(x.encode(), texts[i].encode())[0] <= EDITS * len(x)}
+    found = found_in(texts, items)
+    assert len(near) > 75 and len(found & near) >= 0.98 * len(near) and found <= near
+
+
+@pytest.mark.parametrize("every", [1, 2, 3])
+def test_evenly_spread_edits(every):
+    rng = random.Random(9)
+    items = [sentence(rng, 30) for _ in range(100)]
+    texts = [" ".join("#" + w[1:] if i % every == 0 else w for i, w in enumerate(x.split())) for x in items]
+    assert len(found_in(texts, items)) >= 98
 
 
 def test_items_are_found_and_clean_documents_are_not(documents, spark):
