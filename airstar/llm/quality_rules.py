@@ -4,8 +4,9 @@ Each rule rejects documents with too much of something: symbols, repeated lines,
 repeated wording.  Its cutoffs come from labelled documents, one for each stratum:
 the strictest one under which the share of good documents rejected wrongly stays
 below a limit.  An exact binomial bound vouches for that, with the allowed error
-divided among all rules and strata.  Where labels are too few to vouch for
-anything, the rule rejects nothing.
+divided among all rules and strata.  Strata with few labels are held to a wider
+limit, and those with too few even for that take the cutoffs of all strata
+together.  Where no labels vouch for anything, the rule rejects nothing.
 
 Everything here is built-in column functions.
 """
@@ -28,6 +29,7 @@ MOST_REPEATED = 50        # per cent of all words
 PHRASE = 3                # words that make up a repeated phrase
 
 FALSE_REJECTIONS = 0.005  # share of good documents that one rule may reject in a stratum
+WIDER = 0.02              # the same where labels are too few to prove that
 ERROR = 0.05              # probability that any of these promises fails
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -108,19 +110,28 @@ def controlled_cutoffs(scored: DataFrame, labels: DataFrame, limit: float = FALS
 
     ``scored`` has ``doc_id``, ``stratum`` and ``scores``; ``labels`` has ``doc_id``
     and ``quality`` (1: good).  A cutoff must also reject no fewer poor documents
-    than good ones.
+    than good ones.  Which limit and whose cutoff holds depends on the number of
+    good documents only, never on their scores.  A stratum without labels has none.
     """
+    key = ["pooled", "stratum", "rule"]
     rows = (scored.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
             .select("stratum", F.posexplode("scores").alias("rule", "score"), (F.col("quality") == 1).cast("long").alias("good"))
-            .groupBy("stratum", "rule", "score").agg(F.sum("good").alias("good"), F.count("*").alias("labelled")))
-    totals = rows.groupBy("stratum", "rule").agg(F.sum("good").alias("all_good"))
-    tests = max(totals.count(), 1)
-    allowed = totals.withColumn("allowed", allowed_rejections("all_good", limit, F.lit(error / tests)))
-    above = Window.partitionBy("stratum", "rule").orderBy(F.desc("score"))
+            .groupBy("stratum", "rule", "score").agg(F.sum("good").alias("good"), F.count("*").alias("labelled"))
+            .withColumn("pooled", F.explode(F.array(F.lit(False), F.lit(True))))
+            .withColumn("stratum", F.when(F.col("pooled"), "").otherwise(F.col("stratum")))
+            .groupBy(*key, "score").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled")))
+    totals = rows.groupBy(key).agg(F.sum("good").alias("all_good"))
+    share = F.lit(error / max(totals.count(), 1))
+    strict, wider = (allowed_rejections("all_good", x, share) for x in (limit, max(limit, WIDER)))
+    allowed = totals.withColumn("allowed", _with(strict, lambda x: F.when(x >= 0, x).otherwise(wider)))
+    above = Window.partitionBy(key).orderBy(F.desc("score"))
     rejected = rows.withColumns({"good": F.sum("good").over(above), "labelled": F.sum("labelled").over(above)})
-    return (rejected.join(allowed, ["stratum", "rule"]).where("score > 0 and good <= allowed and labelled >= 2 * good")
-            .groupBy("stratum", "rule").agg(F.min("score").alias("cutoff"))
-            .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    proved = (rejected.join(allowed, key).where("score > 0 and good <= allowed and labelled >= 2 * good")
+              .groupBy(key).agg(F.min("score").alias("cutoff")))
+    own = allowed.where("not pooled").select(F.col("stratum").alias("of"), "rule", (F.col("allowed") < 0).alias("pooled"),
+                                             F.when(F.col("allowed") < 0, "").otherwise(F.col("stratum")).alias("stratum"))
+    return (own.join(proved, key).groupBy(F.col("of").alias("stratum"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, folder: str, limit: float = FALSE_REJECTIONS,

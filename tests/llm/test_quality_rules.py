@@ -58,6 +58,17 @@ def test_learned_cutoffs_reject_poor_documents_only(judged):
     assert found[9000].kept and not found[9001].kept and found[9001].base_failed
 
 
+def test_few_labels_still_give_cutoffs(spark):
+    plain = " ".join(f"word{i}" for i in range(60))
+    poor = " ".join(f"word{i}###" for i in range(60))
+    # 400 labelled good documents prove the wider limit alone; 40 need the other strata.
+    rows = [(i, poor if i % 5 == 0 else plain, "en" if i < 500 else "de") for i in range(550)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(550)], "doc_id long, quality int")
+    found = judge_quality(docs, labels, work_dir(spark, "test-quality")).collect()
+    assert all(r.kept == (r.doc_id % 5 > 0) for r in found)
+
+
 def test_no_labels_and_no_documents(judged):
     text = "### " * 20 + " ".join(map(str, range(60)))
     assert judged([(1, text, "en", 1, "x"), (2, "short", None, 1, "x")], [])[1].kept
