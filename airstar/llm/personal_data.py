@@ -231,20 +231,20 @@ def redact(docs: DataFrame, folder: str) -> DataFrame:
 
     ``n_chars`` follows the text.  ``doc_id`` must be unique among rows with personal data.
     """
-    found = find_personal_data(docs, folder).select("doc_id", F.reverse(F.sort_array(F.transform(
-        F.concat("base", "more"), lambda x: F.struct(x["start"].alias("start"), x["until"].alias("until"),
-                                                     x["kind"].alias("kind"))))).alias("spans")).where("size(spans) > 0")
+    found = find_personal_data(docs, folder).select("doc_id", F.sort_array(F.transform(
+        F.concat("base", "more"), lambda x: F.struct(x["start"].alias("start"), (-x["until"]).alias("before"),
+                                                     x["kind"].alias("kind")))).alias("spans")).where("size(spans) > 0")
     names = F.array(*[F.lit(f"[{x}]") for x in KINDS])
 
     def replaced(state, x):
-        # From the last span to the first, so the places ahead stay right; overlaps are cut.
-        until = F.least(x["until"], state["edge"])
-        text = F.concat(F.substring(state["text"], F.lit(1), x["start"]), names[x["kind"]],
-                        F.substring(state["text"], until + 1, F.length(state["text"])))
-        return F.struct(text.alias("text"), x["start"].alias("edge"))
-
-    start = F.struct(F.col("text").alias("text"), F.lit((1 << 31) - 1).alias("edge"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", start, replaced, lambda x: x["text"]))
+        # Spans that overlap go as one, under the name of the first and longest.
+        clear = F.concat(state["text"], F.substring("text", state["edge"] + 1, x["start"] - state["edge"]), names[x["kind"]])
+        return F.struct(F.when(x["start"] < state["edge"], state["text"]).otherwise(clear).alias("text"),
+                        F.greatest(state["edge"], -x["before"]).alias("edge"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("edge"))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate(
+        "spans", start, replaced, lambda x: F.concat(x["text"], F.substring("text", x["edge"] + 1, F.length("text")))))
     return (docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 

@@ -71,3 +71,11 @@ def test_redaction(spark, documents):
     assert found[0].text == "é mail [email], ip [ip]!" and found[0].n_chars == len(found[0].text)
     assert not any(c.isdigit() for c in found[1].text)
     assert [found[i].text for i in (2, 3, 4)] == texts[2:]
+
+
+def test_overlapping_spans_are_redacted_whole(spark, documents):
+    # Invented numbers and addresses.
+    texts = ["call +33.1.42.68.53.00 now", "to 4111111111111111@example.com, x4111111111111111.b@example.com!"]
+    docs = documents(texts).selectExpr("doc_id", "text", "length(text) as n_chars")
+    found = {r.doc_id: r.text for r in redact(docs, work_dir(spark, "test-personal-data")).collect()}
+    assert found == {0: "call [phone] now", 1: "to [email], [email]!"}
