@@ -39,7 +39,7 @@ LOOSE = {
     "phone": re.compile(r"(?<![0-9.+-])(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20./-][0-9]{3,4}[\x20./-][0-9]{3,4}(?![0-9.-])"),
     "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+"
                         r"(?:\x20?[\[(]dot[\])]\x20?[A-Za-z0-9-]+)+"),
-    "secret": re.compile(r"(?<=[=:\x20\"'])[A-Za-z0-9_/+-]{16,128}(?![A-Za-z0-9_/+-])"),
+    "secret": re.compile(r"(?<=[=:\x20\"'])[A-Za-z0-9_/+-]{16,}+"),
 }
 # Words that announce a kind, in several languages.
 ANNOUNCED = {

@@ -3,8 +3,8 @@ import re
 
 import numpy as np
 
-from airstar.llm.personal_data import (KINDS, emails, estimate_odds, find_personal_data, passes_luhn, personal_data,
-                                       redact, strict_spans)
+from airstar.llm.personal_data import (KINDS, emails, estimate_odds, find_personal_data, loose_spans, passes_luhn,
+                                       personal_data, redact, strict_spans)
 from airstar.session import work_dir
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -79,3 +79,9 @@ def test_overlapping_spans_are_redacted_whole(spark, documents):
     docs = documents(texts).selectExpr("doc_id", "text", "length(text) as n_chars")
     found = {r.doc_id: r.text for r in redact(docs, work_dir(spark, "test-personal-data")).collect()}
     assert found == {0: "call [phone] now", 1: "to [email], [email]!"}
+
+
+def test_long_credentials_are_candidates():
+    # An invented key.
+    text = "token=" + "ab12" * 100 + " end"
+    assert [x[:3] for x in loose_spans(text, [])] == [(KINDS.index("secret"), 6, 406)]
