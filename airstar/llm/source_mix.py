@@ -27,7 +27,7 @@ WEIGHTS = (3, 1, 2)    # of the sources in order, over and over
 ROUNDS = 48            # of the permutation; each one leaves about half as much of the old order
 SEED = 20
 
-GROUP = 1 << 16        # documents whose places are counted together
+GROUP = 1 << 13        # documents whose places are counted together
 RUN = 1 << 14          # slots made from one row
 
 
@@ -100,19 +100,20 @@ def source_slots(targets: DataFrame, seed: int = SEED, block: int = BLOCK, shard
     still missing, from the front of a block.
     """
     size, wanted = F.col("source_size"), F.round("target").cast("long")
+    blocks = -(-(targets.agg(F.sum(wanted)).first()[0] or 0) // block)
+    shards = F.lit(-(-blocks // shard_blocks) or 1)
     runs = (targets.where(wanted > 0)
-            .withColumn("shards", F.ceil(F.sum(wanted).over(Window.partitionBy()) / (block * shard_blocks)))
             .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(cast(round(target) as long) - 1) div source_size"))))
-            .select("source", "turn", "shards", F.expr(f"source_size div {block}").alias("whole"),
+            .select("source", "turn", F.expr(f"source_size div {block}").alias("whole"),
                     F.least(wanted - F.col("turn") * size, size).alias("words"))
             .withColumn("slots", F.ceil(F.col("words") / block))
             .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(RUN).cast("long"))))
-            .repartition("source", "turn", "first"))
+            .repartition(blocks // RUN + 1, "source", "turn", "first"))
     slots = runs.withColumn("slot", F.explode(F.sequence("first", F.least(F.col("first") + RUN, F.col("slots")) - 1)))
     key = [F.lit(seed), F.col("source"), F.col("turn")]
     # A block that is short because the source ends there stays behind all others.
     number = F.when(F.col("slot") < F.col("whole"), permuted(F.col("slot"), F.col("whole"), *key)).otherwise(F.col("slot"))
-    return slots.select(F.pmod(F.xxhash64(*key, "slot"), "shards").alias("shard"),
+    return slots.select(F.pmod(F.xxhash64(*key, "slot"), shards).alias("shard"),
                         F.xxhash64("slot", *key).alias("place"), "source", number.alias("block"),
                         F.least(F.col("words") - F.col("slot") * block, F.lit(block)).alias("length"))
 
@@ -136,7 +137,8 @@ def mix_sources(lines: DataFrame, targets: DataFrame, seed: int = SEED, block: i
              .withColumn("block", F.explode(F.sequence(F.expr(f"position div {block}"), F.expr(f"(position + size - 1) div {block}")))))
     low = F.greatest(F.col("position"), F.col("block") * block)
     high = F.least(end, F.col("block") * block + F.col("words"))
-    return (parts.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
+    # Spark takes the slots for as few as the rows they are made from, and would broadcast them.
+    return (parts.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
             .where(high > low)
             .select("shard", "place", "source", "position", "doc_id", (low - F.col("position")).alias("start"),
                     (high - low).alias("length")))
