@@ -39,8 +39,8 @@ def parse_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd[T ]HH:mm:ss[Z|±HH:MM]`` to a UTC instant.
 
     The offset, when present, is applied; text without one is read as UTC
-    whatever the session zone is.  Impossible values (hour 24, Feb 30) are
-    NULL.  The instant is computed arithmetically (days since the epoch,
+    whatever the session zone is.  Impossible values (hour 24, Feb 30, an
+    offset above 18 hours) are NULL.  The instant is computed arithmetically (days since the epoch,
     seconds of the day, offset), so no time zone is resolved per row.
     """
     day = _date_or_null(F.substring(text, 1, 10))
@@ -53,7 +53,8 @@ def parse_timestamp(text: Column) -> Column:
         sign * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")))
     seconds = (F.unix_date(day).cast("long") * 86400 + h * 3600 + mi * 60 + sec
                - offset_min * 60)
-    ok = text.rlike(TIMESTAMP_PATTERN) & (h <= 23) & (mi <= 59) & (sec <= 59)
+    in_range = (zone == "") | (zone == "Z") | ((F.substring(zone, 2, 2) <= "18") & (F.substring(zone, 5, 2) <= "59"))
+    ok = text.rlike(TIMESTAMP_PATTERN) & in_range & (h <= 23) & (mi <= 59) & (sec <= 59)
     return F.when(ok & day.isNotNull(), F.timestamp_seconds(seconds))
 
 

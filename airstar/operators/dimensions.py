@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airstar.functions.paths import is_indoor
 from airstar.functions.timekeys import calendar_fields, hour_start
+from airstar.operators.facts import FILE_ORDER
 from airstar.operators.geo import assign_timezone, reverse_geocode
 from airstar.schemas import LOCATION
 
@@ -23,8 +24,9 @@ def time_dimension(hourly: DataFrame) -> DataFrame:
                         cal["isweekend"].alias("isweekend"))
 
 
-def first_lines(readings: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Per ``key``: the values of its first line in (file_name, line_no) order.
+def first_lines(readings: DataFrame, keys: list[str], values: list[str],
+                order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
+    """Per key: the values of its first line by ``order`` and line_no, with the columns of ``order``.
 
     Two steps keep the heavy pass a hash aggregation with a fixed-width
     buffer: per (key, file, values) the smallest line number (about one row
@@ -32,31 +34,31 @@ def first_lines(readings: DataFrame, key: str, values: list[str]) -> DataFrame:
     with a very large share of the lines (a busy site) still forms only one
     small candidate row per file.
     """
-    per_file = (readings.groupBy(key, "file_name", *values)
+    per_file = (readings.groupBy(*keys, *order, *values)
                 .agg(F.min("line_no").alias("line_no")))
-    best = (per_file.groupBy(key)
-            .agg(F.min_by(F.struct(*values, "file_name"),
-                          F.struct("file_name", "line_no")).alias("f")))
-    return best.select(key, *[F.col(f"f.{v}").alias(v) for v in values + ["file_name"]])
+    best = (per_file.groupBy(*keys)
+            .agg(F.min_by(F.struct(*values, *order),
+                          F.struct(*order, "line_no")).alias("f")))
+    return best.select(*keys, *[F.col(f"f.{v}").alias(v) for v in [*values, *order]])
 
 
-def sensor_dimension(readings: DataFrame) -> DataFrame:
-    """One record per sensor from its first raw line in (file_name, line_no) order.
+def sensor_dimension(readings: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
+    """One record per sensor from its first raw line by ``order`` and line_no.
 
     Uses uncleaned lines, so a sensor whose readings were all dropped is kept.
     """
-    first = first_lines(readings.where(F.col("sensor_id").isNotNull()), "sensor_id",
-                        ["sensor_type"])
+    first = first_lines(readings.where(F.col("sensor_id").isNotNull()), ["sensor_id"],
+                        ["sensor_type"], order)
     return first.select("sensor_id", "sensor_type",
                         is_indoor(F.col("file_name")).alias("is_indoor"))
 
 
-def location_coordinates(readings: DataFrame) -> DataFrame:
-    """Each location's coordinates from its first line having id, lat and lon."""
+def location_coordinates(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each location's coordinates from its first line having id, lat and lon, for each value of ``keep``."""
     rows = readings.where(F.col("location_id").isNotNull() & F.col("lat").isNotNull()
                           & F.col("lon").isNotNull())
-    first = first_lines(rows, "location_id", ["lat", "lon"])
-    return first.select("location_id", F.col("lat").alias("latitude"),
+    first = first_lines(rows, [*keep, "location_id"], ["lat", "lon"])
+    return first.select(*keep, "location_id", F.col("lat").alias("latitude"),
                         F.col("lon").alias("longitude"))
 
 
@@ -66,7 +68,12 @@ def location_dimension(coords: DataFrame, places: DataFrame, zones: DataFrame) -
     Unknown city, state or country is '' and never NULL; unknown zipcode,
     country code or timezone is NULL.
     """
-    geo = reverse_geocode(coords, places)
+    return named_locations(reverse_geocode(coords, places), zones)
+
+
+def named_locations(geo: DataFrame, zones: DataFrame) -> DataFrame:
+    """Location records of geocoded coordinates, one for each location."""
+    coords = geo.select("location_id", "latitude", "longitude")
     tz = assign_timezone(coords, zones).select("location_id", "timezone")
     joined = geo.join(tz, "location_id", "left")
     return joined.select(

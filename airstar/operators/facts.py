@@ -8,40 +8,43 @@ from pyspark.sql import functions as F
 FACT_KEYS = ["location_id", "time_id", "sensor_id"]
 
 
-def _first_file_wins(rows: DataFrame, values: list[str]) -> DataFrame:
-    """One row per fact key; when several files give a key, the lowest file_name wins.
+FILE_ORDER = ("file_name",)
+
+
+def _first_file_wins(rows: DataFrame, values: list[str], order: tuple[str, ...]) -> DataFrame:
+    """One row per fact key; when several files give a key, the lowest in ``order`` wins.
 
     A rank-1 window: one shuffle on the key and one sort, which Spark runs as
     a per-group limit; keys are (location, hour, sensor), so even a site with
     many sensors spreads over many groups.
     """
-    first = Window.partitionBy(*FACT_KEYS).orderBy("file_name")
+    first = Window.partitionBy(*FACT_KEYS).orderBy(*order)
     return (rows.withColumn("_rank", F.row_number().over(first))
             .where(F.col("_rank") == 1).select(*FACT_KEYS, *values))
 
 
-def concentration_facts(hourly: DataFrame) -> DataFrame:
+def concentration_facts(hourly: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
     """Particle facts: P1 and P2 hourly means of files that measure particles.
 
     A fact with neither value is dropped.  Keys are not checked here.
     """
     rows = (hourly.where(F.col("has_particles"))
-            .select("file_name", *FACT_KEYS,
+            .select(*order, *FACT_KEYS,
                     F.col("p1").alias("p_1"), F.col("p2").alias("p_2"))
             .dropna(how="all", subset=["p_1", "p_2"]))
-    return _first_file_wins(rows, ["p_1", "p_2"])
+    return _first_file_wins(rows, ["p_1", "p_2"], order)
 
 
-def temperature_facts(hourly: DataFrame) -> DataFrame:
+def temperature_facts(hourly: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
     """Weather facts: temperature, humidity and pressure means of weather files.
 
     A fact with none of the three is dropped; negative temperatures stay.
     """
     cols = ["temperature", "humidity", "pressure"]
     rows = (hourly.where(F.col("has_weather"))
-            .select("file_name", *FACT_KEYS, *cols)
+            .select(*order, *FACT_KEYS, *cols)
             .dropna(how="all", subset=cols))
-    return _first_file_wins(rows, cols)
+    return _first_file_wins(rows, cols, order)
 
 
 def _key_flags(facts: DataFrame, sensor: DataFrame, location: DataFrame,

@@ -178,24 +178,24 @@ def _literal_array(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def hourly_means(clean: DataFrame) -> DataFrame:
+def hourly_means(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Mean of each measure per (file, sensor, location, clock hour).
 
-    Hours without readings give no row.  Two flags record whether the file
+    Columns named in ``keep`` tell copies of a file apart and are carried over.  Hours without readings give no row.  Two flags record whether the file
     measures particles or weather, which decides the fact table(s) a row feeds.
     """
     measures = F.col("measures")
     keyed = clean.select(
-        "file_name", "sensor_id", "location_id",
+        *keep, "file_name", "sensor_id", "location_id",
         time_id(F.col("timestamp")).alias("time_id"),
         F.arrays_overlap(measures, _literal_array(PARTICLE_MEASURES)).alias("has_particles"),
         F.arrays_overlap(measures, _literal_array(WEATHER_MEASURES)).alias("has_weather"),
         *MEASURE_OUTPUTS)
-    hourly = (keyed.groupBy("file_name", "sensor_id", "location_id", "time_id",
+    hourly = (keyed.groupBy(*keep, "file_name", "sensor_id", "location_id", "time_id",
                             "has_particles", "has_weather")
               .agg(F.count(F.lit(1)).alias("n_readings"),
                    *[F.avg(c).alias(c) for c in MEASURE_OUTPUTS]))
-    return hourly.select("file_name", "sensor_id", "location_id", "time_id",
+    return hourly.select(*keep, "file_name", "sensor_id", "location_id", "time_id",
                          hour_start(F.col("time_id")).alias("hour_start"),
                          "n_readings", *MEASURE_OUTPUTS, "has_particles", "has_weather")
 

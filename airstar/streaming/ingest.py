@@ -1,13 +1,11 @@
 """Continuous ingestion of downloads with Structured Streaming.
 
-Downloads arrive as Parquet files in a drop folder, one file per crawl run.
-The file source reads one file per micro-batch (``maxFilesPerTrigger=1``),
-oldest first, so each run forms one batch.  ``foreachBatch`` lands the batch
-(newest copy per file name), parses, cleans and averages it, and merges it
-insert-if-absent: dimensions first, then facts whose keys are stored.  The
-streaming checkpoint commits a batch only after ``foreachBatch`` returns, that
-is after its facts are written; a restart resumes at the first uncommitted
-run, and re-running a half-loaded run adds only what is missing.
+Downloads arrive as Parquet files in a drop folder, one file per crawl run, oldest
+first.  A micro-batch takes one run or several (``maxFilesPerTrigger``); the tables
+come out the same, as ``load_runs`` gives every key to the first run that supplies it.
+The streaming checkpoint commits a batch only after ``foreachBatch`` returns, that is
+after its facts are written; a restart resumes at the first uncommitted run, and
+loading a half-loaded batch again adds only what is missing.
 
 No streaming state or watermark is needed: a file is never split across
 batches, and a watermark would drop back-filled days that must be accepted.
@@ -18,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from airstar.plans.warehouse import Warehouse, build_warehouse
+from airstar.plans.runs import load_runs
+from airstar.plans.warehouse import Warehouse
 
 RAW_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -38,14 +37,14 @@ def ingest_stream(spark: SparkSession, drop_dir: str, places: DataFrame, zones:
     in arrival order, then the query stops.  Calling it again later picks up
     only files that arrived since.
     """
-    places = places.cache()
-    zones = zones.cache()
+    warehouse = Warehouse(spark, warehouse_root)
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        runs = sorted(r["run_id"] for r in batch.select("run_id").distinct().collect())
-        for run in runs:
-            build_warehouse(spark, batch.where(batch.run_id == run), places, zones,
-                            warehouse_root, batch_id=int(run))
+        # A micro-batch belongs to a session without adaptive execution, so it is stored as it
+        # comes and read back by the caller's session, which shuffles it.
+        downloads = f"{warehouse_root}/downloads/batch_id={epoch_id}"
+        batch.write.mode("overwrite").parquet(downloads)
+        load_runs(warehouse, spark.read.schema(RAW_SCHEMA).parquet(downloads), places, zones, epoch_id)
 
     stream = (spark.readStream.schema(RAW_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(drop_dir))
@@ -53,4 +52,4 @@ def ingest_stream(spark: SparkSession, drop_dir: str, places: DataFrame, zones:
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return Warehouse(spark, warehouse_root)
+    return warehouse
