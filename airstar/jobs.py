@@ -25,7 +25,11 @@ from airstar.operators import quality as QA
 from airstar.operators import readings as R
 from airstar.plans import crawl as C
 from airstar.plans import incremental as INC
+from airstar.plans import ledger as LEDGER
+from airstar.plans import maintenance as M
 from airstar.plans import queries as Q
+from airstar.plans import runs as RUNS
+from airstar.plans import staging as STAGING
 from airstar.plans import warehouse as W
 from airstar.plans.warehouse import Warehouse, materialized_warehouse
 from airstar.session import checkpoint_root, work_dir
@@ -411,6 +415,14 @@ def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.retry_queue(read_table(spark, data_dir, "fetch_log"))
 
 
+def work_off_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shared ledger after all valid run requests, with the requests that asked for each folder."""
+    path = work_dir(spark, "shared-ledger")
+    LEDGER.add_events(read_table(spark, data_dir, "folder_ledger"), path)
+    return LEDGER.work_off_requests(spark, validate_run_requests(spark, data_dir), discover_folders(spark, data_dir),
+                                    folder_completion(spark, data_dir), path)
+
+
 def run_for_date_range(spark: SparkSession, data_dir: str, start: str = "2024-01-17",
                        end: str = "2024-03-05") -> DataFrame:
     """The daily job for a date range: register, list, take downloads, load, mark."""
@@ -467,6 +479,50 @@ def insert_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _two_batch_warehouse(spark, data_dir).table("concentration")
 
 
+def _downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tuple(read_table(spark, data_dir, name) for name in WAREHOUSE_INPUTS)
+
+
+def _stored_warehouse(spark: SparkSession, data_dir: str, runs_per_batch: int | None = None) -> Warehouse:
+    """A warehouse of its own in which every run has only added rows to those of earlier runs."""
+    raw, places, zones = _downloads(spark, data_dir)
+    wh = Warehouse(spark, work_dir(spark, "stored"))
+    first, last = raw.agg(F.min("run_id"), F.max("run_id")).first()
+    step = runs_per_batch or (last or 0) - (first or 0) + 1
+    for number, run in enumerate(range(first or 0, (last or 0) + 1, step)):
+        RUNS.load_runs(wh, raw.where(F.col("run_id").between(run, run + step - 1)), places, zones, number)
+    return wh
+
+
+def stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored particle facts that late or corrected downloads have made outdated, with both values."""
+    return M.stale_facts(_stored_warehouse(spark, data_dir).table("concentration"),
+                         warehouse_for(spark, data_dir).table("concentration"))
+
+
+def reload_date_range(spark: SparkSession, data_dir: str, start: str = "2024-02-01", end: str = "2024-02-15") -> DataFrame:
+    """Particle facts after those of a range of days were rebuilt from the newest raw files."""
+    wh = _stored_warehouse(spark, data_dir)
+    M.reload_days(wh, warehouse_for(spark, data_dir), *C.validated_range(start, end))
+    return wh.table("concentration")
+
+
+def compact_fact_tables(spark: SparkSession, data_dir: str, max_rows: int = M.ROWS_PER_FILE) -> DataFrame:
+    """Rows and data files of each stored day after the small files of many runs were merged."""
+    return M.compact_facts(_stored_warehouse(spark, data_dir, runs_per_batch=10), work_dir(spark, "compact"), max_rows)
+
+
+def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather facts loaded from two batches of staged CSV files with differing headers."""
+    raw, places, zones = _downloads(spark, data_dir)
+    root = work_dir(spark, "staged-batches")
+    for number, batch in enumerate(INC.split_by_run(raw, TARGET_LAST_RUN), 1):
+        STAGING.stage_batch(spark, batch, places, zones, f"{root}/work/{number}", f"{root}/staged", number)
+    wh = Warehouse(spark, f"{root}/warehouse")
+    STAGING.load_staged(wh, f"{root}/staged")
+    return wh.table("temperature")
+
+
 def replay_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every retained raw file into a loaded warehouse; rows added per table."""
     def t(name: str) -> DataFrame:

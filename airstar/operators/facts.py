@@ -23,28 +23,30 @@ def _first_file_wins(rows: DataFrame, values: list[str], order: tuple[str, ...])
             .where(F.col("_rank") == 1).select(*FACT_KEYS, *values))
 
 
-def concentration_facts(hourly: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
+def concentration_facts(hourly: DataFrame, order: tuple[str, ...] = FILE_ORDER,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Particle facts: P1 and P2 hourly means of files that measure particles.
 
     A fact with neither value is dropped.  Keys are not checked here.
     """
     rows = (hourly.where(F.col("has_particles"))
-            .select(*order, *FACT_KEYS,
+            .select(*order, *FACT_KEYS, *keep,
                     F.col("p1").alias("p_1"), F.col("p2").alias("p_2"))
             .dropna(how="all", subset=["p_1", "p_2"]))
-    return _first_file_wins(rows, ["p_1", "p_2"], order)
+    return _first_file_wins(rows, ["p_1", "p_2", *keep], order)
 
 
-def temperature_facts(hourly: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
+def temperature_facts(hourly: DataFrame, order: tuple[str, ...] = FILE_ORDER,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Weather facts: temperature, humidity and pressure means of weather files.
 
     A fact with none of the three is dropped; negative temperatures stay.
     """
     cols = ["temperature", "humidity", "pressure"]
     rows = (hourly.where(F.col("has_weather"))
-            .select(*order, *FACT_KEYS, *cols)
+            .select(*order, *FACT_KEYS, *keep, *cols)
             .dropna(how="all", subset=cols))
-    return _first_file_wins(rows, cols, order)
+    return _first_file_wins(rows, [*cols, *keep], order)
 
 
 def _key_flags(facts: DataFrame, sensor: DataFrame, location: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from airstar.sources.tables import path_exists
 
 NULL_TOKEN = "\\N"
+SPARE_COLUMNS = 8
 CSV_OPTIONS = {"header": "true", "nullValue": NULL_TOKEN, "encoding": "UTF-8", "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -52,64 +53,34 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return _unescaped(stored)
 
 
-def _file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """First line of every CSV part file below ``path``, grouped: header -> files.
-
-    Only the first line of each file is read, through the Hadoop file system,
-    so the cost is per file, not per row.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    groups: dict[str, list[str]] = {}
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if name.startswith((".", "_")) or status.getLen() == 0:
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            reader = jvm.java.io.BufferedReader(
-                jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            header = reader.readLine() or ""
-        finally:
-            stream.close()
-        groups.setdefault(header, []).append(status.getPath().toString())
-    return groups
-
-
 def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read staged CSV whose files may differ in column order or omit measures.
 
-    Spark's CSV reader applies one header to all files of a read, so files are
-    grouped by their own header line and each group is read separately; every
-    group is then bound to the table's columns by name (missing ones NULL)
-    and cast to the table's types.
+    Every file's values are bound to the table's columns by the file's own header;
+    columns that it lacks are NULL.  The executors find the headers: each row of a table
+    has a numeric key, so the header is the line of a file without any number.  Up to
+    ``SPARE_COLUMNS`` columns that the table doesn't know are passed over.
     """
-    parts = []
-    for files in _file_headers(spark, path).values():
-        raw = _unescaped(spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(files))
-        present = set(raw.columns)
-        parts.append(raw.select(*[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType)
-            .alias(f.name) for f in schema.fields]))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = [f"_{i}" for i in range(len(schema) + SPARE_COLUMNS)]
+    lines = (spark.read.options(**CSV_OPTIONS | {"header": "false", "recursiveFileLookup": "true"})
+             .schema(", ".join(f"{c} string" for c in cells)).csv(path)
+             .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file")))
+    is_header = ~F.exists("cells", lambda x: F.coalesce(x.rlike(r"^-?[0-9]+\z"), F.lit(False)))
+    headers = lines.where(is_header).select("file", F.col("cells").alias("names"))
+    rows = lines.where(~is_header).join(headers, "file", "left")
+    names = F.coalesce("names", F.raise_error(F.concat(F.lit("no header in "), "file")).cast("array<string>"))
+    texts = rows.select("cells", names.alias("names")).select(
+        *[F.get("cells", (F.array_position("names", f.name) - 1).cast("int")).alias(f.name) for f in schema.fields])
+    return _unescaped(texts).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                     schema: T.StructType) -> None:
-    """Stage rows as CSV, skipping keys already staged in ``path``."""
-    rows = df
+    """Stage rows as CSV, one for each key, skipping keys already staged in ``path``."""
+    rows = df.dropDuplicates(keys)
     if path_exists(spark, path):
         staged = read_csv(spark, path, schema).select(*keys)
-        rows = df.join(staged, keys, "left_anti")
+        rows = rows.join(staged, keys, "left_anti")
     _escaped(rows).write.mode("append").options(**CSV_OPTIONS).csv(path)
 
 
