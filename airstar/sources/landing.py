@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airstar.functions.paths import file_day, file_sensor_id, folder_of_url, type_token
 
-SLICES_PER_DAY = 8   # tasks that share a day's files, and so about the files stored per day
+FILES_PER_SLICE = 16_384   # downloads stored together: about 100 MB at their usual size
 LANDED_COLUMNS = ["file_name", "folder", "day", "file_id", "run_id", "content"]
 
 
@@ -23,21 +23,32 @@ def newest_copy_order() -> F.Column:
     return F.struct("run_id", "fetched_at", "file_id")
 
 
-def day_slice(slices: int = SLICES_PER_DAY) -> F.Column:
-    """Which slice of its day a file belongs to, by a hash of its name."""
-    return F.pmod(F.xxhash64("file_name"), F.lit(slices)).cast("int")
+def day_slice(files: DataFrame, files_per_slice: int = FILES_PER_SLICE) -> F.Column:
+    """Which slice of its day a file belongs to, by a hash of its name.
+
+    Days are measured first, which reads the file names only.  Most of them are a single slice;
+    the others get as many as their number of files asks for.
+    """
+    day = file_day(F.col("file_name"))
+    counts = files.groupBy(F.coalesce(day.cast("string"), F.lit("")).alias("day")).count()
+    large = {r["day"]: -(-r["count"] // files_per_slice) for r in counts.where(F.col("count") > files_per_slice).collect()}
+    slices = F.lit(1)  # still a hash, as Spark would drop a constant from the keys of the shuffle
+    if large:
+        sizes = F.create_map(*[F.lit(x) for item in large.items() for x in item])
+        slices = F.coalesce(sizes[F.coalesce(day.cast("string"), F.lit(""))], slices)
+    return F.pmod(F.xxhash64("file_name"), slices).cast("int")
 
 
-def land_raw_files(raw: DataFrame, slices: int = SLICES_PER_DAY) -> DataFrame:
+def land_raw_files(raw: DataFrame, files_per_slice: int = FILES_PER_SLICE) -> DataFrame:
     """One row per file_name with the newest copy's id, run and content.
 
     The text is read once and moves through exactly one shuffle, by day and
     slice of the day.  The window that keeps the newest copy has both among its
-    keys, so it needs no second exchange.  Writing by day thus produces at most
-    ``slices`` files per day, and a large day is shared by as many tasks.
+    keys, so it needs no second exchange.  Writing by day thus produces one file for
+    a small day, and a large day is shared by as many tasks as it has slices.
     """
     keyed = raw.select("file_name", "file_id", "run_id", "fetched_at", "url", "content",
-                       file_day(F.col("file_name")).alias("day"), day_slice(slices).alias("slice"))
+                       file_day(F.col("file_name")).alias("day"), day_slice(raw, files_per_slice).alias("slice"))
     spread = keyed.repartition("day", "slice")
     newest = Window.partitionBy("day", "slice", "file_name").orderBy(
         F.col("run_id").desc(), F.col("fetched_at").desc(), F.col("file_id").desc())
@@ -48,7 +59,7 @@ def land_raw_files(raw: DataFrame, slices: int = SLICES_PER_DAY) -> DataFrame:
 
 
 def write_landed(landed: DataFrame, path: str) -> None:
-    """Store the landed table partitioned by day (a few files per archive day)."""
+    """Store the landed table partitioned by day (one file for a small day)."""
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(path))
 

@@ -46,7 +46,7 @@ def upsert_landed(spark: SparkSession, batch: DataFrame, table: str, staging: st
         merged.write.mode("overwrite").parquet(staging)
         staged = spark.read.parquet(staging)
         # A large day spreads over several tasks.
-        (staged.repartition("day", day_slice()).write.mode("overwrite")
+        (staged.repartition("day", day_slice(staged)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
     finally:
         fresh.unpersist()

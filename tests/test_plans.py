@@ -57,3 +57,15 @@ def test_no_python_on_executors(spark, wh):
         text = plan(df)
         for op in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
             assert op not in text
+
+
+@pytest.mark.parametrize("files_per_slice, stored", [(10, 2), (3, 5)])
+def test_days_are_stored_in_as_many_files_as_they_need(spark, files_per_slice, stored):
+    from airstar.sources.landing import write_landed
+    rows = [(i, f"2024-01-0{1 + i % 10 // 9}_{i}.csv", "u", 1, None, "text") for i in range(10)]
+    path = work_dir(spark, "landed")
+    landed = land_raw_files(spark.createDataFrame(rows, "file_id long, file_name string, url string, run_id long, fetched_at timestamp_ntz, content string"),
+                            files_per_slice)
+    write_landed(landed, path)
+    back = spark.read.parquet(path)
+    assert back.count() == 10 and 2 <= len(back.inputFiles()) <= stored
