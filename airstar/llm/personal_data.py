@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Candidates beyond the strict patterns.
 LOOSE = {
     "phone": re.compile(r"(?<![0-9.+-])(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20./-][0-9]{3,4}[\x20./-][0-9]{3,4}(?![0-9.-])"),
-    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+"
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+"
                         r"(?:\x20?[\[(]dot[\])]\x20?[A-Za-z0-9-]+)+"),
     "secret": re.compile(r"(?<=[=:\x20\"'])[A-Za-z0-9_/+-]{16,}+"),
 }
@@ -115,14 +117,15 @@ def _votes(kind: str, span: str, before: str, after: str) -> tuple[int, int]:
 
 
 def loose_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """Candidates apart from the spans already taken: kind, start, end, votes and features."""
-    found = []
+    """Candidates apart from the spans already taken (sorted by start): kind, start, end, votes and features."""
+    found, starts = [], [s for s, _, _ in taken]
+    reach = [0, *accumulate((e for _, _, e in taken), max)]  # how far the first spans go
     for kind, pattern in LOOSE.items():
         if kind == "email" and "dot" not in text:
             continue
         for match in pattern.finditer(text):
             start, end = match.span()
-            if any(s < end and start < e for s, _, e in taken):
+            if reach[bisect_left(starts, end)] > start:
                 continue
             votes, features = _votes(kind, match[0], text[max(0, start - 24):start], text[end:end + 2])
             found.append((KINDS.index(kind), start, end, votes, features))
@@ -209,6 +212,11 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
 
 
+def _candidates(docs: DataFrame, folder: str) -> DataFrame:
+    document_texts(docs).mapInArrow(_scan, FOUND).write.parquet(folder)
+    return docs.sparkSession.read.schema(FOUND).parquet(folder)
+
+
 def find_personal_data(docs: DataFrame, folder: str) -> DataFrame:
     """Spans of personal data in each whole text: ``base`` (strict) and ``more`` (learned).
 
@@ -218,35 +226,45 @@ def find_personal_data(docs: DataFrame, folder: str) -> DataFrame:
     Each row gives a row, also with a null or repeated ``doc_id``; an empty table
     gives an empty one.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    document_texts(docs).mapInArrow(_scan, FOUND).write.parquet(folder)
-    found = docs.sparkSession.read.schema(FOUND).parquet(folder)
+    found = _candidates(docs, folder)
     taken = accepted_features(found)
     more = F.filter("loose", lambda x: x["features"].isin(taken) if taken else F.lit(False))
     return found.select("doc_id", "base", F.transform(more, lambda x: F.struct(
         x["kind"].alias("kind"), x["start"].alias("start"), x["until"].alias("until"))).alias("more"))
 
 
+def redacted(text: str, accepted: frozenset[int]) -> str:
+    """The text with each span replaced by its kind; those that overlap go as one, named by the first and longest."""
+    strict = strict_spans(text)
+    spans = [(start, -end, kind) for start, kind, end in strict]
+    spans += [(start, -end, kind) for kind, start, end, _, features in loose_spans(text, strict) if features in accepted]
+    parts, edge = [], 0
+    for start, end, kind in sorted(spans):
+        if start >= edge:
+            parts += text[edge:start], f"[{KINDS[kind]}]"
+        edge = max(edge, -end)
+    return "".join(parts) + text[edge:]
+
+
+def _redact(accepted: frozenset[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if x is None else redacted(x, accepted) for x in batch.column("text").to_pylist()]
+            new = {"text": texts, "n_chars": [None if x is None else len(x) for x in texts]}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(new[f.name], f.type) if f.name in new else batch.column(k) for k, f in enumerate(batch.schema)], schema=batch.schema)
+    return run
+
+
 def redact(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with the kind of each piece of personal data in its place, as in ``[email]``.
 
-    ``n_chars`` follows the text.  ``doc_id`` must be unique among rows with personal data.
+    ``n_chars``, if there is such a column, follows the text.  The first scan only teaches the
+    classifier; the second one redacts each row by itself, whatever its ``doc_id``.  Null texts
+    stay null, and all other columns stay as they are.
     """
-    found = find_personal_data(docs, folder).select("doc_id", F.sort_array(F.transform(
-        F.concat("base", "more"), lambda x: F.struct(x["start"].alias("start"), (-x["until"]).alias("before"),
-                                                     x["kind"].alias("kind")))).alias("spans")).where("size(spans) > 0")
-    names = F.array(*[F.lit(f"[{x}]") for x in KINDS])
-
-    def replaced(state, x):
-        # Spans that overlap go as one, under the name of the first and longest.
-        clear = F.concat(state["text"], F.substring("text", state["edge"] + 1, x["start"] - state["edge"]), names[x["kind"]])
-        return F.struct(F.when(x["start"] < state["edge"], state["text"]).otherwise(clear).alias("text"),
-                        F.greatest(state["edge"], -x["before"]).alias("edge"))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("edge"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate(
-        "spans", start, replaced, lambda x: F.concat(x["text"], F.substring("text", x["edge"] + 1, F.length("text")))))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    accepted = frozenset(accepted_features(_candidates(docs, folder)))
+    return docs.mapInArrow(_redact(accepted), docs.schema)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

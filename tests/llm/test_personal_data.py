@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import numpy as np
 
@@ -85,3 +86,29 @@ def test_long_credentials_are_candidates():
     # An invented key.
     text = "token=" + "ab12" * 100 + " end"
     assert [x[:3] for x in loose_spans(text, [])] == [(KINDS.index("secret"), 6, 406)]
+
+
+def test_every_row_is_redacted_by_itself(spark):
+    """Rows without an id or with the same one, and columns that could be mistaken for the scan's own.  Invented addresses."""
+    rows = [(None, "mail a.b@example.com", 1, "x"), (7, "mail c.d@example.com", 2, None), (7, "ip 10.0.0.1", 3, "y"), (8, None, None, "z"), (9, "", 0, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, spans string")
+    found = redact(docs, work_dir(spark, "test-personal-data"))
+    assert found.schema == docs.schema
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, [
+        (None, "mail [email]", 12, "x"), (7, "mail [email]", 12, None), (7, "ip [ip]", 7, "y"), (8, None, None, "z"), (9, "", 0, "")]))
+
+
+def test_long_names_before_a_written_out_at_sign():
+    # An invented address.
+    text = "write " + "ab." * 50 + "c (at) example (dot) com"
+    assert [x[:3] for x in loose_spans(text, [])] == [(KINDS.index("email"), 6, len(text))]
+
+
+def test_many_contacts_take_linear_time():
+    """Candidates next to strict spans: exactly those that overlap none are found.  Invented numbers and addresses."""
+    part = "call 030-1234-5678 or a@example.com, +49 30 1234 5678; "
+    text = part * 4000
+    start = time.process_time()
+    found = loose_spans(text, strict_spans(text))
+    assert time.process_time() - start < 5
+    assert [x[:3] for x in found] == [(3, k * len(part) + 5, k * len(part) + 18) for k in range(4000)]
