@@ -5,8 +5,9 @@ repeated wording.  Its cutoffs come from labelled documents, one for each stratu
 the strictest one under which the share of good documents rejected wrongly stays
 below a limit.  An exact binomial bound vouches for that, with the allowed error
 divided among all rules and strata.  Strata with few labels are held to a wider
-limit, and those with too few even for that take the cutoffs of all strata
-together.  Where no labels vouch for anything, the rule rejects nothing.
+limit.  Those with too few even for that, or with none, take the cutoffs of all strata
+together, so the promise holds for all of them together only; but the few labels they
+have can raise such a cutoff.  Where no labels vouch for anything, the rule rejects nothing.
 
 Everything here is built-in column functions.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,12 +109,13 @@ def allowed_rejections(good: str, limit: float, error: Column) -> Column:
 
 def controlled_cutoffs(scored: DataFrame, labels: DataFrame, limit: float = FALSE_REJECTIONS,
                        error: float = ERROR) -> DataFrame:
-    """``stratum`` and its ``cutoffs`` by rule number; a score at or above one rejects.
+    """``stratum`` and its ``cutoffs`` by rule number; a score at or above one rejects.  The null stratum stands for those without labels.
 
     ``scored`` has ``doc_id``, ``stratum`` and ``scores``; ``labels`` has ``doc_id``
     and ``quality`` (1: good).  A cutoff must also reject no fewer poor documents
     than good ones.  Which limit and whose cutoff holds depends on the number of
-    good documents only, never on their scores.  A stratum without labels has none.
+    good documents only.  A cutoff from all strata is raised where it would reject more of a
+    stratum's own good documents than the wider limit allows.
     """
     key = ["pooled", "stratum", "rule"]
     rows = (scored.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
@@ -128,10 +132,16 @@ def controlled_cutoffs(scored: DataFrame, labels: DataFrame, limit: float = FALS
     rejected = rows.withColumns({"good": F.sum("good").over(above), "labelled": F.sum("labelled").over(above)})
     proved = (rejected.join(allowed, key).where("score > 0 and good <= allowed and labelled >= 2 * good")
               .groupBy(key).agg(F.min("score").alias("cutoff")))
-    own = allowed.where("not pooled").select(F.col("stratum").alias("of"), "rule", (F.col("allowed") < 0).alias("pooled"),
-                                             F.when(F.col("allowed") < 0, "").otherwise(F.col("stratum")).alias("stratum"))
-    return (own.join(proved, key).groupBy(F.col("of").alias("stratum"))
-            .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    # Just above the highest score at which a stratum's own good documents speak against a cutoff.
+    floors = (rejected.join(totals, key).where(F.col("good") > max(limit, WIDER) * F.col("all_good"))
+              .groupBy(key).agg((F.max("score") + 1).alias("floor")))
+    few = F.col("pooled") | (F.col("allowed") < 0)
+    own = allowed.join(floors, key, "left").select(
+        F.when(~F.col("pooled"), F.col("stratum")).alias("of"), "rule", few.alias("pooled"), F.when(few, "").otherwise(F.col("stratum")).alias("stratum"),
+        F.when(few & ~F.col("pooled"), F.col("floor")).alias("floor"))
+    found = F.when(F.col("cutoff").isNotNull(), F.struct("rule", F.greatest("cutoff", "floor").alias("cutoff")))
+    return (own.join(proved, key, "left").groupBy(F.col("of").alias("stratum"))
+            .agg(F.map_from_entries(F.collect_list(found)).alias("cutoffs")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, folder: str, limit: float = FALSE_REJECTIONS,
@@ -150,9 +160,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, folder: str, limit: float
     scored = docs.sparkSession.read.parquet(folder).withColumn("scores", rule_scores())
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     passed = F.forall(F.map_entries("cutoffs"), lambda x: F.get("scores", x["key"]) < x["value"])
-    return (scored.join(controlled_cutoffs(scored, labels, limit, error), "stratum", "left")
+    cutoffs = controlled_cutoffs(scored, labels, limit, error)
+    shared = cutoffs.where("stratum is null").first()  # a number for each rule
+    unlabelled = [F.get("scores", F.lit(rule)) < cutoff for rule, cutoff in (shared["cutoffs"] if shared else {}).items()]
+    passed = F.coalesce(passed, reduce(and_, unlabelled, F.lit(True)))
+    return (scored.join(cutoffs, "stratum", "left")
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(passed, F.lit(True)))
+            .withColumn("kept", ~F.col("base_failed") & passed)
             .select("doc_id", *MEASURES, "base_failed", "kept"))
 
 

@@ -55,7 +55,8 @@ def test_learned_cutoffs_reject_poor_documents_only(judged):
     rows = [(i, poor if i % 5 == 0 else plain, "en", 1, "x") for i in range(1500)] + [(9000, poor, "fr", 1, "x"), (9001, None, None, 1, "")]
     found = judged(rows, [(i, int(i % 5 > 0), "") for i in range(1400)])
     assert all(found[i].kept == (i % 5 > 0) for i in range(1500))
-    assert found[9000].kept and not found[9001].kept and found[9001].base_failed
+    assert not found[9000].kept  # no label of its own, so the cutoffs of all strata hold
+    assert not found[9001].kept and found[9001].base_failed
 
 
 def test_few_labels_still_give_cutoffs(spark):
@@ -73,3 +74,16 @@ def test_no_labels_and_no_documents(judged):
     text = "### " * 20 + " ".join(map(str, range(60)))
     assert judged([(1, text, "en", 1, "x"), (2, "short", None, 1, "x")], [])[1].kept
     assert judged([], []) == {}
+
+
+@pytest.mark.parametrize("labelled", [0, 2, 30])
+def test_few_labels_never_turn_a_languages_good_documents_away(spark, labelled):
+    """A made-up language whose good documents all have many symbols, next to one where only poor ones do."""
+    plain = " ".join(f"word{i}" for i in range(60))
+    poor = " ".join(f"word{i}###" for i in range(60))
+    rows = [(i, poor if i % 5 == 0 else plain, "en") for i in range(1500)] + [(2000 + i, poor, "xx") for i in range(30)]
+    labels = [(i, int(i % 5 > 0)) for i in range(1500)] + [(2000 + i, 1) for i in range(labelled)]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                          spark.createDataFrame(labels, "doc_id long, quality int"), work_dir(spark, "test-quality")).collect()
+    assert all(r.kept == (r.doc_id % 5 > 0) for r in found if r.doc_id < 2000)
+    assert {r.kept for r in found if r.doc_id >= 2000} == {labelled > 0}
