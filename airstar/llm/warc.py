@@ -23,11 +23,12 @@ RESPONSES = "page_id long, record binary"
 DERIVED = ("page_id long, warc_type string, record_id string, refers_to string, target_uri string, "
            "source_digest string, block_digest string, content_length long, record binary")
 
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<head\b.*?</head\s*>")
-BREAKS = re.compile(r"(?i)</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|pre|blockquote)\b[^>]*>")
-TAG = re.compile(r"<[/!?A-Za-z][^>]*>?")
-TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
+HIDDEN = {x: re.compile(rf"(?i)</{x}\s*>") for x in ("script", "style", "noscript", "template")}
+HEAD_END, TITLE_END = re.compile(r"(?i)</head\s*>"), re.compile(r"(?i)</title")
+BREAKS = frozenset("p div br h1 h2 h3 h4 h5 h6 li ul ol tr table article section nav header footer pre blockquote".split())
+TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9]*)?")
 LINK = re.compile(r"""(?i)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+CHARSET = re.compile(r"""(?i)charset\s*=\s*["']?([A-Za-z0-9_.:-]+)""")
 
 
 def digest(data: bytes) -> str:
@@ -60,16 +61,67 @@ def response(page_id: int | None, url: str | None, page: str | None, fetched: st
     payload = (page or "").encode()
     block = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              + f"Content-Length: {len(payload)}\r\n\r\n".encode() + payload)
-    return record({"WARC-Type": "response", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(NAMESPACE, f'{page_id} {url}')}>",
+    return record({"WARC-Type": "response", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(NAMESPACE, f'{page_id} {url} {digest(payload)}')}>",
                    "WARC-Date": fetched, "WARC-Target-URI": _one_line(url), "WARC-Payload-Digest": digest(payload),
                    "Content-Type": "application/http;msgtype=response"}, block)
 
 
+def read_page(page: str) -> tuple[str, str | None, list[str]]:
+    """The text a reader sees, the title and the links of a page, in one pass from left to right.
+
+    The text has a line for each block, without markup, comments, scripts and the head.  Tags,
+    comments and scripts that never end reach to the end of the page.
+    """
+    text, links, title = [], [], None
+    at, shown_from, seek_title = 0, 0, True   # text before shown_from belongs to the head
+    while (start := page.find("<", at)) >= 0:
+        tag = TAG.match(page, start)
+        following = page[start + 1:start + 2]
+        if start > shown_from:
+            text.append(page[max(at, shown_from):start])
+        if not tag[2] and following not in ("/", "!", "?"):
+            text.append("<" if start >= shown_from else "")
+            at = start + 1
+            continue
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = len(page) if end < 0 else end + 3
+            text.append(" ")
+            continue
+        name, opens = (tag[2] or "").lower(), not tag[1]
+        if name == "a" and opens and (link := LINK.match(page, start)):
+            links.append(html.unescape(link[1] or link[2] or link[3] or ""))
+        end = page.find(">", start)
+        at = len(page) if end < 0 else end + 1
+        if name in BREAKS and start >= shown_from:
+            text.append("\n")
+        elif name in HIDDEN and opens:
+            close = HIDDEN[name].search(page, at)
+            at = close.end() if close else len(page)
+            text.append(" ")
+        elif name == "head" and opens and shown_from == 0:
+            close = HEAD_END.search(page, at)
+            shown_from = close.end() if close else 1
+        elif name == "title" and opens and seek_title:
+            close, seek_title = TITLE_END.search(page, at), False
+            title = html.unescape(" ".join(page[at:close.start()].split())) if close else None
+    text.append(page[max(at, shown_from):])
+    joined = html.unescape("".join(text))
+    return "\n".join(x for line in joined.split("\n") if (x := " ".join(line.split()))), title, links
+
+
 def plain_text(page: str) -> str:
-    """The text a reader sees: a line for each block, without markup, scripts and the head."""
-    text = TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page)))
-    text = html.unescape(text) if "&" in text else text
-    return "\n".join(x for line in text.split("\n") if (x := " ".join(line.split())))
+    """The text of a page as a reader sees it."""
+    return read_page(page)[0]
+
+
+def decoded(payload: bytes, content_type: str) -> str:
+    """A page in the charset that its response declares, or else itself; UTF-8 if neither names a known one."""
+    declared = CHARSET.search(content_type) or CHARSET.search(payload[:1024].decode("latin-1"))
+    try:
+        return payload.decode(declared[1] if declared else "utf-8", "replace")
+    except LookupError:
+        return payload.decode("utf-8", "replace")
 
 
 def derived(source: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -77,17 +129,17 @@ def derived(source: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     headers, block = parse_record(source)
     head, _, payload = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("utf-8", "replace").split("\r\n")
-    http = dict(x.split(":", 1) for x in lines if ":" in x)
-    page = payload.decode("utf-8", "replace")
-    title = TITLE.search(page)
-    found = {"status": status, "http_headers": {k: v.strip() for k, v in http.items()},
-             "payload_digest": headers.get("warc-payload-digest", digest(payload)),
-             "title": html.unescape(" ".join(title[1].split())) if title else None,
-             "links": [html.unescape(a or b or c) for a, b, c in LINK.findall(page)]}
+    http: dict[str, list[str]] = {}
+    for name, value in (x.split(":", 1) for x in lines if ":" in x):
+        http.setdefault(name, []).append(value.strip())
+    types = [v for name, values in http.items() if name.lower() == "content-type" for v in values]
+    text, title, links = read_page(decoded(payload, " ".join(types)))
+    found = {"status": status, "http_headers": {k: v if len(v) > 1 else v[0] for k, v in http.items()},
+             "payload_digest": headers.get("warc-payload-digest", digest(payload)), "title": title, "links": links}
     linked = {"WARC-Date": headers["warc-date"], "WARC-Target-URI": headers.get("warc-target-uri", ""),
               "WARC-Refers-To": headers["warc-record-id"]}
     for kind, mime, data in (("metadata", "application/json", json.dumps(found, ensure_ascii=False).encode()),
-                             ("conversion", "text/plain; charset=utf-8", plain_text(page).encode())):
+                             ("conversion", "text/plain; charset=utf-8", text.encode())):
         name = uuid.uuid5(NAMESPACE, f"{kind} {headers['warc-record-id']}")
         yield {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{name}>", **linked,
                "WARC-Source-Digest": found["payload_digest"], "Content-Type": mime}, data
@@ -110,7 +162,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """A metadata and a conversion record for each response record.
 
     Both name the response in ``WARC-Refers-To`` and carry its date, target and
-    payload digest; the metadata keep its HTTP headers.  Rows without a record are
+    payload digest; the metadata keep its HTTP headers, with a list of values for those
+    that come more than once.  Rows without a record are
     left out, repeated rows give repeated records, and an empty page gives an empty
     text.  An empty table gives an empty one.
     """
