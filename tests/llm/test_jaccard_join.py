@@ -4,7 +4,7 @@ import re
 import pytest
 
 from airstar.llm.components import connected_components
-from airstar.llm.jaccard_join import link_near_duplicates
+from airstar.llm.jaccard_join import BLOCK_NGRAMS, link_near_duplicates
 from airstar.llm.texts import WORD
 from airstar.session import work_dir
 
@@ -34,8 +34,8 @@ def brute_force(texts):
     return {i: (len(x), least[i]) for i, x in sets.items()}
 
 
-@pytest.mark.parametrize("frequent", [1 / 2000, 0.1])
-def test_equals_brute_force(spark, documents, frequent):
+@pytest.mark.parametrize("block_ngrams", [BLOCK_NGRAMS, 100])
+def test_equals_brute_force(spark, documents, block_ngrams):
     rng = random.Random(6)
     sentence = lambda n: [rng.choice(["the", "of", "Été", "a"]) + str(rng.randrange(60)) for _ in range(n)]
     passage, texts = sentence(40), []
@@ -50,7 +50,7 @@ def test_equals_brute_force(spark, documents, frequent):
     texts = [" ".join(x) for x in texts] + ["", None, " ", "two words", "TWO words", "one"]
     rng.shuffle(texts)
     texts = dict(enumerate(texts))
-    rows = link_near_duplicates(documents(list(texts.items())), work_dir(spark, "test-near"), frequent=frequent).collect()
+    rows = link_near_duplicates(documents(list(texts.items())), work_dir(spark, "test-near"), block_ngrams=block_ngrams).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts)
 
 
