@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
-        large = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
+        large = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
         least = large.groupBy("node").agg(F.min("to").alias("least"))
         small = large.join(least, "node")
         links = (small.select("node", F.col("least").alias("to"))
