@@ -58,12 +58,14 @@ def test_empty_table(spark, documents):
     assert link_near_duplicates(documents([]), work_dir(spark, "test-near")).count() == 0
 
 
-def test_components(spark):
+@pytest.mark.parametrize("links_per_task", [1 << 20, 20])
+def test_components(spark, links_per_task):
     rng = random.Random(7)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [
         (rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)] + [(5, 5)]
     rng.shuffle(links)
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
+    found = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(links, "x long, y long"), links_per_task).collect()}
     expected = least_reachable({x for link in links for x in link}, links)
     assert found == {k: v for k, v in expected.items() if k in found}
     assert {x for a, b in links if a != b for x in (a, b)} == set(found)
