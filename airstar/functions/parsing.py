@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # Patterns end in \z, as $ also matches before a final line end.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Date, 'T' or one blank, time, then an optional 'Z' or +HH:MM / -HH:MM offset.
-TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-                     r"(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+# Date, 'T' or one blank, time, then an optional 'Z' or +HH:MM / -HH:MM offset of less than 19 hours.
+TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+                     r"(?:Z|[+-](?:0[0-9]|1[0-8]):[0-5][0-9])?\z")
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -43,19 +43,13 @@ def parse_timestamp(text: Column) -> Column:
     offset above 18 hours) are NULL.  The instant is computed arithmetically (days since the epoch,
     seconds of the day, offset), so no time zone is resolved per row.
     """
-    day = _date_or_null(F.substring(text, 1, 10))
-    h = F.substring(text, 12, 2).try_cast("int")
-    mi = F.substring(text, 15, 2).try_cast("int")
-    sec = F.substring(text, 18, 2).try_cast("int")
-    zone = F.substring(text, 20, 6)
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")))
-    seconds = (F.unix_date(day).cast("long") * 86400 + h * 3600 + mi * 60 + sec
-               - offset_min * 60)
-    in_range = (zone == "") | (zone == "Z") | ((F.substring(zone, 2, 2) <= "18") & (F.substring(zone, 5, 2) <= "59"))
-    ok = text.rlike(TIMESTAMP_PATTERN) & in_range & (h <= 23) & (mi <= 59) & (sec <= 59)
-    return F.when(ok & day.isNotNull(), F.timestamp_seconds(seconds))
+    def number(start: int) -> Column:
+        return F.substring(text, start, 2).try_cast("int")
+
+    seconds = (F.unix_date(_date_or_null(F.substring(text, 1, 10))).cast("long") * 86400
+               + number(12) * 3600 + number(15) * 60 + number(18))
+    offset = F.when(F.length(text) > 20, (number(21) * 60 + number(24)) * F.when(F.substring(text, 20, 1) == "-", -60).otherwise(60))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), F.timestamp_seconds(seconds - F.coalesce(offset, F.lit(0))))
 
 
 def strict_date(text: Column) -> Column:

@@ -3,6 +3,7 @@ partition pruning for time ranges, and no Python on the executors."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -69,3 +70,15 @@ def test_days_are_stored_in_as_many_files_as_they_need(spark, files_per_slice, s
     write_landed(landed, path)
     back = spark.read.parquet(path)
     assert back.count() == 10 and 2 <= len(back.inputFiles()) <= stored
+
+
+def test_generated_loop_over_the_lines_stays_short(spark):
+    adaptive, buf = spark.conf.get("spark.sql.adaptive.enabled"), io.StringIO()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # code is shown for final plans only
+    try:
+        with contextlib.redirect_stdout(buf):
+            read_sensor_csv(spark.createDataFrame([], "file_name string, content string"), with_reason=True).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", buf.getvalue())]
+    assert sizes and max(sizes) < 4000
