@@ -2,6 +2,9 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from airstar.operators.readings import header_only, invalid_files
 from airstar.plans.incremental import load_in_batches
 from airstar.plans.runs import load_runs
 from airstar.plans.warehouse import Warehouse
@@ -75,3 +78,20 @@ def test_stopped_and_restarted_stream(spark, inputs, one_by_one):
             raw.where(f"run_id = {run}").coalesce(1).write.mode("append").parquet(f"{root}/drop")
         wh = ingest_stream(spark, f"{root}/drop", places, zones, f"{root}/warehouse", f"{root}/checkpoint", per_batch)
     assert tables(wh) == one_by_one
+
+
+def test_headers_alone_tell_invalid_files(spark):
+    """Made-up files with every kind of line end around their header."""
+    texts = [None, "", "\n\r\n", "a;b", "a;b\r", "a;b\r\r\n1;2\n", "\r\n\n" + HEADER + "1\n", HEADER.strip() + "\r\r\n", HEADER.strip() + "\r", "\r\r\nx"]
+    files = spark.createDataFrame(list(enumerate(texts)), "file_name string, content string").withColumn("run_id", F.lit(1))
+    found, whole = (sorted(map(repr, invalid_files(x).collect())) for x in (files.withColumn("content", header_only(F.col("content"))), files))
+    assert found == whole and len(found) > 5
+
+
+def test_runs_without_new_places_need_no_time_zones(spark, inputs):
+    """The loader looks up time zones only for locations that a run has placed."""
+    raw, places, zones = inputs
+    wh = Warehouse(spark, work_dir(spark, "runs"))
+    load_runs(wh, raw.where("run_id = 1"), places, zones, 1)
+    load_runs(wh, raw.where("run_id = 2"), places, zones.drop("rings"), 2)
+    assert wh.table("location").count() == 1 and wh.table("concentration").count() == 3
