@@ -25,6 +25,7 @@ SEED_BYTES = 6           # bytes in a row that place an item
 SEED_SHARE = 9           # a copy must keep a seed for so many of an item's bytes beyond the first 48
 SHORT, SHORT_SEED = 64, 4   # below so many bytes, seeds are so short that allowed edits can't break too many
 SPREAD = 32              # bytes by which the seeds of one copy may disagree on its beginning
+NEAR = 128               # beginnings of an item so close together are compared as one place
 HITS = 1 << 20           # seeds found that are held at once
 PAIRS, WAITING = 2048, 1 << 15   # edit distances computed side by side, and pairs sorted by size for it
 BLOCK_BYTES = 1 << 18    # benchmark text that one pass over the documents looks for
@@ -132,8 +133,8 @@ class Benchmark:
         starts = np.arange(max(len(data) - size + 1, 0))
         return run_hash(prefix_sums(byte_units(data, starts)[0]), starts, starts + size)
 
-    def windows(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Document, item and about the first byte of every place where enough seeds put an item."""
+    def windows(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Document, item and about the first and last beginning, for every place where enough seeds put an item."""
         for size, (keys, firsts, numbers, places, known) in self.seeds.items():
             own = self.keys(data, size)
             hit = np.flatnonzero(known[own >> np.uint64(44)])
@@ -147,23 +148,27 @@ class Benchmark:
             total = np.cumsum(count)
             cuts = np.unique(np.searchsorted(total, np.arange(0, total[-1] + HITS, HITS), "right")) if len(hit) else []
 
-            def placed(first: int, until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            def placed(first: int, until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 part = slice(first, until)
                 n = count[part]
                 seed = np.arange(n.sum()) + np.repeat(low[part] - (np.cumsum(n) - n), n)
                 item, at = numbers[seed], np.repeat(hit[part], n) - places[seed]
-                return np.repeat(document[part], n), item, at, (at // SPREAD + item * 40503) & (1 << 20) - 1
+                return item, at, (at // SPREAD + item * 40503) & (1 << 20) - 1
 
             # Counters that several places share can only be too high.
-            counted = np.zeros(1 << 20, np.int32)
-            for first, until in zip(cuts[:-1], cuts[1:]):
-                counted += np.bincount(placed(first, until)[3], minlength=len(counted)).astype(np.int32)
+            counted, held = np.zeros(1 << 20, np.int32), None
+            parts = list(zip(cuts[:-1], cuts[1:]))
+            for part in parts:
+                held = placed(*part)
+                counted += np.bincount(held[2], minlength=len(counted)).astype(np.int32)
             pairs = counted + np.roll(counted, -1)
             pairs = np.maximum(pairs, np.roll(pairs, 1))
             kept = [np.zeros((3, 0), np.int64)]
-            for first, until in zip(cuts[:-1], cuts[1:]):
-                *rows, place = placed(first, until)
-                kept.append(np.stack(rows)[:, pairs[place] >= self.least[rows[1]]])
+            for first, until in reversed(parts):  # the last part is still held
+                item, at, place = held or placed(first, until)
+                held = None
+                often = np.flatnonzero(pairs[place] >= self.least[item])
+                kept.append(np.stack([np.repeat(document[first:until], count[first:until])[often], item[often], at[often]]))
             documents, items, at = np.concatenate(kept, axis=1)
             order = np.lexsort((at, items, documents))
             documents, items, at = documents[order], items[order], at[order]
@@ -172,8 +177,8 @@ class Benchmark:
             enough = (far < len(at)) & (documents[last] == documents) & (items[last] == items) & (at[last] - at <= SPREAD)
             documents, items, at = documents[enough], items[enough], at[enough]
             new = np.ones(len(at), bool)
-            new[1:] = (np.diff(documents) != 0) | (np.diff(items) != 0) | (np.diff(at // SPREAD) != 0)
-            yield documents[new], items[new], at[new]
+            new[1:] = (np.diff(documents) != 0) | (np.diff(items) != 0) | (np.diff(at // NEAR) != 0)
+            yield documents[new], items[new], at[new], at[np.append(new, True)[1:]]
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item number, start, end (bytes, about) and edits of the best match of each item in a text."""
@@ -181,10 +186,10 @@ class Benchmark:
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for row, data, offsets in blocks(texts):
             data = lower_ascii(data)
-            for documents, numbers, at in self.windows(data, offsets):
+            for documents, numbers, at, last in self.windows(data, offsets):
                 allowed = (self.edits * self.sizes[numbers]).astype(np.int64)
                 low = np.maximum(at - allowed, offsets[documents])
-                high = np.minimum(at + self.sizes[numbers] + allowed + SPREAD, offsets[documents + 1])
+                high = np.minimum(last + self.sizes[numbers] + allowed + SPREAD, offsets[documents + 1])
                 for d, n, a, b in zip(documents.tolist(), numbers.tolist(), low.tolist(), high.tolist()):
                     waiting.append((n, row + d, a - int(offsets[d]), data[a:b].tobytes()))
                     if len(waiting) == WAITING:
@@ -196,7 +201,7 @@ class Benchmark:
 
     def compare(self, pairs: list[tuple[int, int, int, bytes]], best: dict[tuple[int, int], tuple[int, int, int]]) -> None:
         """Puts the matches among pairs of an item and a part of a row (number, row, first byte, bytes) into ``best``."""
-        pairs = sorted(pairs, key=lambda x: len(self.items[x[0]]))
+        pairs = sorted(pairs, key=lambda x: (len(self.items[x[0]]) + 63 >> 6, len(x[3])))
         for first in range(0, len(pairs), PAIRS):
             part = pairs[first:first + PAIRS]
             edits = least_edits([self.items[n] for n, *_ in part], [x for *_, x in part])

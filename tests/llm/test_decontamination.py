@@ -60,6 +60,18 @@ def test_recall_of_the_whole_search(share):
     assert len(near) > 75 and len(found & near) >= 0.98 * len(near) and found <= near
 
 
+def test_near_places_are_compared_once():
+    """An item that repeats itself begins at many places close together."""
+    item, rng = "tick tock " * 12, random.Random(4)
+    texts = [sentence(rng, 30) + " " + "tick tock " * 20 + sentence(rng, 30), edited(rng, item, 0.1), sentence(rng, 90)]
+    benchmark, compared = Benchmark([(0, item)], EDITS), []
+    compare = benchmark.compare
+    benchmark.compare = lambda pairs, best: (compared.extend(pairs), compare(pairs, best))
+    found = {row: edits for row, _, _, _, edits in benchmark.search(pa.array(texts))}
+    assert found == {row: nearest_match(item.encode(), texts[row].encode())[0] for row in (0, 1)}
+    assert len(compared) <= 8
+
+
 @pytest.mark.parametrize("every", [1, 2, 3])
 def test_evenly_spread_edits(every):
     rng = random.Random(9)
