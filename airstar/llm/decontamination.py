@@ -10,6 +10,7 @@ exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ SHORT, SHORT_SEED = 64, 4   # below so many bytes, seeds are so short that allow
 SPREAD = 32              # bytes by which the seeds of one copy may disagree on its beginning
 NEAR = 128               # beginnings of an item so close together are compared as one place
 HITS = 1 << 20           # seeds found that are held at once
-PAIRS, WAITING = 2048, 1 << 15   # edit distances computed side by side, and pairs sorted by size for it
+TEXT_BYTES, COUNTERS = 1 << 17, 1 << 18   # text that is searched at once, few enough to stay in a processor's cache
+PAIRS, WAITING = 4000, 1 << 15   # edit distances computed side by side, and pairs sorted by size for it
+FEW = 100                # pairs that are faster one by one
 BLOCK_BYTES = 1 << 18    # benchmark text that one pass over the documents looks for
 MATCHES = "doc_id long, item_id long, start long, until long, edits long"
 
@@ -63,35 +66,56 @@ def least_edits(items: list[bytes], texts: list[bytes]) -> np.ndarray:
     words, longest = int(sizes.max() + 63) // 64, max(map(len, texts))
     number: dict[bytes, int] = {}
     which = np.array([number.setdefault(x, len(number)) for x in items])
-    places = np.zeros((words, len(number) * 257), np.uint64)
-    for item, row in number.items():
-        at = np.arange(len(item))
-        np.bitwise_or.at(places, (at >> 6, row * 257 + np.frombuffer(item, np.uint8).astype(np.int64)), np.uint64(1) << (at & 63).astype(np.uint64))
-    read = np.full((longest, len(texts)), 256, np.int64)  # 256: behind the end, equal to nothing
+    # Items end at the last bit of the last word.  The rows above them equal every byte, so they stay without edits.
+    above = 64 * words - np.array([len(x) for x in number])
+    rows = np.arange(64 * words)
+    bits = np.uint64(1) << (rows & 63).astype(np.uint64)
+    padded = np.add.reduceat(np.where(rows < above[:, None], bits, np.uint64(0)), rows[::64], axis=1).T
+    places = np.repeat(padded, 257, axis=1)
+    for item, k in number.items():
+        at = rows[above[k]:]
+        np.bitwise_or.at(places, (at >> 6, k * 257 + np.frombuffer(item, np.uint8).astype(np.int64)), bits[at])
+    read = np.full((len(texts), longest), 256, np.int16)  # 256: behind the end, equal to nothing
     for row, text in enumerate(texts):
-        read[:len(text), row] = np.frombuffer(text, np.uint8)
-    read += which * 257
+        read[row, :len(text)] = np.frombuffer(text, np.uint8)
+    columns = np.add(read.T, which * 257, order="C")
     one, last = np.uint64(1), np.uint64(63)
-    up, down = np.full((words, len(items)), ~np.uint64(0)), np.zeros((words, len(items)), np.uint64)
-    bottom, shift = (sizes - 1) >> 6, ((sizes - 1) & 63).astype(np.uint64)
-    ends = [np.flatnonzero(bottom == w) for w in range(words)]
-    edits, best = sizes.copy(), sizes.copy()
-    for codes in read:
-        more = less = np.zeros(len(items), np.uint64)
+    up, down = ~padded[:, which], np.zeros((words, len(items)), np.uint64)
+    same, either, right, left = np.empty((4, len(items)), np.uint64)
+    more, less = np.empty((2, len(items)), np.uint64)
+    edits = sizes.astype(np.uint64)
+    best = edits.copy()
+    for codes in columns:
+        more.fill(0)
+        less.fill(0)
         for w in range(words):
-            same, u, d = places[w].take(codes), up[w], down[w]
-            either = same | d
+            u, d = up[w], down[w]
+            places[w].take(codes, out=same, mode="clip")
+            np.bitwise_or(same, d, out=either)
             same |= less
-            level = (((same & u) + u) ^ u) | same
-            right, left = d | ~(level | u), u & level
-            rows = ends[w]
-            if len(rows):
-                edits[rows] += ((right[rows] >> shift[rows] & one).astype(np.int64)
-                                - (left[rows] >> shift[rows] & one).astype(np.int64))
-            right, left, more, less = right << one | more, left << one | less, right >> last, left >> last
-            up[w], down[w] = left | ~(either | right), right & either
+            np.bitwise_and(same, u, out=left)
+            left += u
+            left ^= u
+            left |= same
+            np.bitwise_or(left, u, out=right)
+            np.invert(right, out=right)
+            right |= d
+            left &= u
+            # The two differences to the column before, moved down by a row; their last bits go to the next word.
+            np.left_shift(right, one, out=same)
+            same |= more
+            np.right_shift(right, last, out=more)
+            np.left_shift(left, one, out=u)
+            u |= less
+            np.right_shift(left, last, out=less)
+            np.bitwise_and(same, either, out=d)
+            either |= same
+            np.invert(either, out=either)
+            u |= either
+        edits += more
+        edits -= less
         np.minimum(best, edits, out=best)
-    return best
+    return best.astype(np.int64)
 
 
 class Benchmark:
@@ -111,13 +135,13 @@ class Benchmark:
                 found.setdefault(size, []).append((self.keys(np.frombuffer(item, np.uint8), size), number))
         for size, parts in found.items():
             keys = np.concatenate([k for k, _ in parts])
-            numbers = np.repeat([n for _, n in parts], [len(k) for k, _ in parts])
-            places = np.concatenate([np.arange(len(k)) for k, _ in parts])
+            numbers = np.repeat(np.array([n for _, n in parts], np.int32), [len(k) for k, _ in parts])
+            places = np.concatenate([np.arange(len(k), dtype=np.int32) for k, _ in parts])
             order = np.argsort(keys, kind="stable")
             keys, first = np.unique(keys[order], return_index=True)
-            known = np.zeros(1 << 20, bool)
-            known[keys >> np.uint64(44)] = True
-            self.seeds[size] = keys, np.append(first, len(order)), numbers[order], places[order], known
+            # A key's first 20 bits say where to look for it among the sorted ones.
+            slots = np.searchsorted((keys >> np.uint64(44)).astype(np.int64), np.arange((1 << 20) + 1)).astype(np.int32)
+            self.seeds[size] = keys, np.append(first, len(order)), numbers[order], places[order], slots, np.diff(slots) > 0
 
     def seed_size(self, length: int) -> tuple[int, int]:
         """Bytes in a seed of an item, and how many seeds a copy must keep."""
@@ -135,28 +159,39 @@ class Benchmark:
 
     def windows(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Document, item and about the first and last beginning, for every place where enough seeds put an item."""
-        for size, (keys, firsts, numbers, places, known) in self.seeds.items():
+        for size, (keys, firsts, numbers, places, slots, known) in self.seeds.items():
             own = self.keys(data, size)
-            hit = np.flatnonzero(known[own >> np.uint64(44)])
-            key = np.minimum(np.searchsorted(keys, own[hit]), len(keys) - 1)
-            equal = keys[key] == own[hit]
+            slot = (own >> np.uint64(44)).astype(np.int64)
+            hit = np.flatnonzero(known.take(slot))
+            own, slot = own[hit], slot[hit]
+            key = slots.take(slot)
+            for _ in range(np.diff(slots).max() - 1):
+                key += (keys.take(key) < own) & (key + 1 < slots.take(slot + 1))
+            equal = keys.take(key) == own
             hit, key = hit[equal], key[equal]
             document = np.searchsorted(offsets, hit, "right") - 1
             inside = hit + size <= offsets[document + 1]
             hit, key, document = hit[inside], key[inside], document[inside]
             low, count = firsts[key], firsts[key + 1] - firsts[key]
+            least = self.least.astype(np.int32)[numbers]
+            spread = (numbers.astype(np.int64) * 40503 & COUNTERS - 1).astype(np.int32)
             total = np.cumsum(count)
             cuts = np.unique(np.searchsorted(total, np.arange(0, total[-1] + HITS, HITS), "right")) if len(hit) else []
 
             def placed(first: int, until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 part = slice(first, until)
                 n = count[part]
-                seed = np.arange(n.sum()) + np.repeat(low[part] - (np.cumsum(n) - n), n)
-                item, at = numbers[seed], np.repeat(hit[part], n) - places[seed]
-                return item, at, (at // SPREAD + item * 40503) & (1 << 20) - 1
+                seed = np.repeat((low[part] - (np.cumsum(n) - n)).astype(np.int32), n)
+                seed += np.arange(len(seed), dtype=np.int32)
+                at = np.repeat(hit[part].astype(np.int32), n)
+                at -= places.take(seed)
+                place = at // SPREAD
+                place += spread.take(seed)
+                place &= COUNTERS - 1
+                return seed, at, place
 
             # Counters that several places share can only be too high.
-            counted, held = np.zeros(1 << 20, np.int32), None
+            counted, held = np.zeros(COUNTERS, np.int32), None
             parts = list(zip(cuts[:-1], cuts[1:]))
             for part in parts:
                 held = placed(*part)
@@ -165,10 +200,11 @@ class Benchmark:
             pairs = np.maximum(pairs, np.roll(pairs, 1))
             kept = [np.zeros((3, 0), np.int64)]
             for first, until in reversed(parts):  # the last part is still held
-                item, at, place = held or placed(first, until)
+                seed, at, place = held or placed(first, until)
                 held = None
-                often = np.flatnonzero(pairs[place] >= self.least[item])
-                kept.append(np.stack([np.repeat(document[first:until], count[first:until])[often], item[often], at[often]]))
+                often = np.flatnonzero(pairs.take(place) >= least.take(seed))
+                ends = np.cumsum(count[first:until])
+                kept.append(np.stack([document[first:until][np.searchsorted(ends, often, "right")], numbers[seed[often]], at[often]]))
             documents, items, at = np.concatenate(kept, axis=1)
             order = np.lexsort((at, items, documents))
             documents, items, at = documents[order], items[order], at[order]
@@ -184,7 +220,7 @@ class Benchmark:
         """Row, item number, start, end (bytes, about) and edits of the best match of each item in a text."""
         waiting: list[tuple[int, int, int, bytes]] = []
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for row, data, offsets in blocks(texts):
+        for row, data, offsets in blocks(texts, TEXT_BYTES):
             data = lower_ascii(data)
             for documents, numbers, at, last in self.windows(data, offsets):
                 allowed = (self.edits * self.sizes[numbers]).astype(np.int64)
@@ -201,15 +237,20 @@ class Benchmark:
 
     def compare(self, pairs: list[tuple[int, int, int, bytes]], best: dict[tuple[int, int], tuple[int, int, int]]) -> None:
         """Puts the matches among pairs of an item and a part of a row (number, row, first byte, bytes) into ``best``."""
-        pairs = sorted(pairs, key=lambda x: (len(self.items[x[0]]) + 63 >> 6, len(x[3])))
-        for first in range(0, len(pairs), PAIRS):
-            part = pairs[first:first + PAIRS]
-            edits = least_edits([self.items[n] for n, *_ in part], [x for *_, x in part])
-            for k in np.flatnonzero(edits <= self.edits * self.sizes[[n for n, *_ in part]]).tolist():
-                n, row, low, text = part[k]
-                least, end = nearest_match(self.items[n], text)
-                found = least, max(low + end - len(self.items[n]), 0), low + end
-                best[row, n] = min(best.get((row, n), found), found)
+        # Pairs of one part cost as much as its largest, so items that need more words than others go apart.
+        def words(pair: tuple[int, int, int, bytes]) -> int:
+            return len(self.items[pair[0]]) + 63 >> 6
+
+        for _, alike in groupby(sorted(pairs, key=lambda x: (words(x), len(x[3]))), words):
+            alike = list(alike)
+            for part in (alike[first:first + PAIRS] for first in range(0, len(alike), PAIRS)):
+                items, texts = [self.items[n] for n, *_ in part], [x for *_, x in part]
+                edits = least_edits(items, texts) if len(part) > FEW else np.array([nearest_match(*x)[0] for x in zip(items, texts)])
+                for k in np.flatnonzero(edits <= self.edits * self.sizes[[n for n, *_ in part]]).tolist():
+                    n, row, low, text = part[k]
+                    least, end = nearest_match(self.items[n], text)
+                    found = least, max(low + end - len(self.items[n]), 0), low + end
+                    best[row, n] = min(best.get((row, n), found), found)
 
 
 def _search(items: list[tuple[int | None, str]], edits: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from airstar.llm import decontamination
 from airstar.llm.decontamination import EDITS, Benchmark, find_benchmark_items, least_edits, nearest_match
 
 
@@ -72,6 +73,18 @@ def test_near_places_are_compared_once():
     assert len(compared) <= 8
 
 
+def test_long_items_do_not_slow_down_short_ones(monkeypatch):
+    """Pairs that are compared side by side take as long as the largest of them."""
+    rng, sizes = random.Random(5), []
+    items, compare = [sentence(rng, n) for n in (12, 80)], least_edits
+    monkeypatch.setattr(decontamination, "least_edits", lambda x, y: (sizes.append({len(i) + 63 >> 6 for i in x}), compare(x, y))[1])
+    texts = [f"{sentence(rng, 5)} {edited(rng, items[row % 2], 0.05)}" for row in range(300)]
+    best = {}
+    Benchmark(list(enumerate(items)), EDITS).compare([(row % 2, row, 0, x.encode()) for row, x in enumerate(texts)], best)
+    assert {k: v[0] for k, v in best.items()} == {(row, row % 2): nearest_match(items[row % 2].encode(), x.encode())[0] for row, x in enumerate(texts)}
+    assert len(sizes) == 2 and all(len(x) == 1 for x in sizes)
+
+
 @pytest.mark.parametrize("every", [1, 2, 3])
 def test_evenly_spread_edits(every):
     rng = random.Random(9)
