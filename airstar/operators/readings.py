@@ -39,8 +39,13 @@ HEADER_PATTERN = r"^(?:\r?\n)*([^\n]*?)\r?(?:\n|\z)"
 
 
 def _lines(content: Column) -> Column:
-    """Non-empty lines of a file, each without one trailing CR."""
-    return F.array_remove(F.split(F.coalesce(content, F.lit("")), LINE_BREAK), "")
+    """Non-empty lines of a file, each without one trailing CR.
+
+    Only a text that holds a CR is searched for the pattern; splitting at a single
+    character takes about a third of the time.
+    """
+    text = F.coalesce(content, F.lit(""))
+    return F.array_remove(F.when(text.contains("\r"), F.split(text, LINE_BREAK)).otherwise(F.split(text, "\n")), "")
 
 
 def _header_names(content: Column) -> Column:

@@ -6,9 +6,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstar.operators.dimensions import location_coordinates, sensor_dimension
-from airstar.operators.readings import hourly_means, read_sensor_csv
+from airstar.operators.readings import _lines, hourly_means, read_sensor_csv
 from airstar.plans import queries as Q
 from airstar.plans.warehouse import build_warehouse
 from airstar.session import work_dir
@@ -82,3 +83,11 @@ def test_generated_loop_over_the_lines_stays_short(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", buf.getvalue())]
     assert sizes and max(sizes) < 4000
+
+
+def test_only_texts_with_a_cr_are_searched_for_the_line_pattern(spark):
+    texts = ["h\na\n\nb", "h\r\na\r\r\n\r\nb\r", "", None, "h\ra\n"]
+    df = spark.createDataFrame([(x,) for x in texts], "content string").select(_lines(F.col("content")).alias("lines"))
+    assert [r.lines for r in df.collect()] == [["h", "a", "b"], ["h", "a\r", "b"], [], [], ["h\ra"]]
+    text = plan(df)
+    assert re.search(r"CASE WHEN Contains\(.*? THEN split\(.*? ELSE split\(", text, re.S)
